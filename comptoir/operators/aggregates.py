@@ -1,0 +1,81 @@
+"""Grouped totals that survive hot keys.
+
+All totals here are plain ``groupBy().agg()`` so Spark combines map-side
+before the shuffle: a key holding a third of the rows costs one partial row
+per map task, not a third of the data in one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from comptoir.functions.amounts import exact_sum
+
+# Largest number of groups whose totals are broadcast back to the rows.  A
+# total row is a few dozen bytes, so this stays far below the broadcast
+# limits of a default executor.
+MAX_BROADCAST_GROUPS = 200_000
+
+
+def distinct_key_count_at_most(df: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """True when ``df`` holds at most ``limit`` distinct ``keys`` tuples.
+
+    Runs one small job (a partial aggregation of the key columns only) and
+    stops counting past ``limit``.
+    """
+    return df.select(*keys).distinct().limit(limit + 1).count() <= limit
+
+
+def attach_group_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    amount: Column,
+    out: str,
+    scale: int,
+    key_bound: DataFrame | None = None,
+    max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
+) -> DataFrame:
+    """Put the exact sum of ``amount`` over each ``keys`` group on every row.
+
+    This is the result of ``sum(amount) OVER (PARTITION BY keys)`` without a
+    window: a window sends every row of a group to one task, so a key with a
+    quarter of the rows would serialise a quarter of the job.  Here the
+    totals come from a partially aggregated ``groupBy`` and are joined back
+    with null-safe equality (NULL keys form one group).
+
+    The totals are broadcast only when the number of groups is proven small:
+    ``key_bound`` (a cheaper table that holds every key value of ``df``, or
+    ``df`` itself) must have at most ``max_broadcast_groups`` distinct keys.
+    Otherwise the join is a shuffle join, with adaptive execution splitting
+    skewed partitions.
+    """
+    totals = df.groupBy(*keys).agg(exact_sum(amount, scale).alias(out))
+    renamed = {k: f"__total_key_{i}" for i, k in enumerate(keys)}
+    totals = totals.withColumnsRenamed(renamed)
+    bound = key_bound if key_bound is not None else df
+    if distinct_key_count_at_most(bound, keys, max_broadcast_groups):
+        totals = F.broadcast(totals)
+    cond = None
+    for k, r in renamed.items():
+        clause = df[k].eqNullSafe(totals[r])
+        cond = clause if cond is None else cond & clause
+    return df.join(totals, cond, "inner").drop(*renamed.values())
+
+
+def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, out: str = "total") -> DataFrame:
+    """Sum ``value`` per key, combining map-side before the shuffle."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.sum(value).alias(out))
+
+
+def row_count(df: DataFrame, out: str = "rows") -> DataFrame:
+    """One row holding the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(out))
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """Distinct non-NULL values of ``key``."""
+    return df.select(key).where(F.col(key).isNotNull()).distinct()

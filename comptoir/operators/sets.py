@@ -1,0 +1,18 @@
+"""Set operations."""
+
+from __future__ import annotations
+
+import functools
+
+from pyspark.sql import DataFrame
+
+
+def union_by_position(*frames: DataFrame) -> DataFrame:
+    """Concatenate tables by column position, keeping duplicates (UNION ALL).
+
+    Meant for a handful of inputs; a whole folder of files is read as one
+    table instead, which lists the files once and plans one scan.
+    """
+    if not frames:
+        raise ValueError("union_by_position needs at least one table")
+    return functools.reduce(DataFrame.union, frames)
