@@ -403,3 +403,25 @@ def approx_invoice_amount_quantiles(spark: SparkSession, folder: str,
     sketch = amounts.agg(F.percentile_approx("amount", probs, accuracy).alias("q"))
     return sketch.select(F.posexplode(F.col("q")).alias("i", "amount")) \
         .select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "amount")
+
+
+# ------------------------------------------------------------------ landing
+
+def land_invoice_files(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Land daily invoice CSV files as one typed Parquet table and return it.
+
+    Files are read with the fixed schema (header skipped, bad fields NULL,
+    rows kept), each row records its source file, and the table is written
+    in parallel, replacing ``table``.
+    """
+    from comptoir.sources.files import read_invoice_landing
+
+    read_invoice_landing(spark, landing, multi_line=True).write.mode("overwrite").parquet(table)
+    return spark.read.schema(INVOICE_SCHEMA).parquet(table)
+
+
+def infer_invoice_files(spark: SparkSession, pattern: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Daily invoice files matching ``pattern`` with column types inferred from the text."""
+    from comptoir.sources.files import scan_csv_glob
+
+    return scan_csv_glob(spark, pattern, sampling_ratio=sampling_ratio)
