@@ -16,9 +16,18 @@ def valid_phone(c: Column | str, pattern: str = PHONE_PATTERN) -> Column:
     return control_trim(_col(c)).rlike(pattern)
 
 
+# Text that can be a whole number in int range: optional sign, 1 to 10 digits.
+_INT_TEXT = r"^[+-]?[0-9]{1,10}$"
+
+
 def lenient_int(c: Column | str) -> Column:
-    """Text to int when, surrounding spaces trimmed, it is a whole number in int range; else NULL."""
-    return F.trim(_col(c).cast("string")).try_cast("int")
+    """Text to int when, surrounding spaces trimmed, it is a whole number in int range; else NULL.
+
+    Only text shaped like an integer reaches the cast: a failed cast is
+    expensive (an exception per row), and most non-numeric codes are words.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
 
 
 def is_exact_digits(c: Column | str, digits: int = 5) -> Column:

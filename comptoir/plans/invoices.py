@@ -187,7 +187,8 @@ FROM invoice_lines WHERE Quantity < 0
 
 def file_day(source_file: str = "source_file") -> Column:
     """The day written as YYYY-MM-DD just before ``.csv`` at the end of the file name."""
-    return F.regexp_extract(F.col(source_file), r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1).try_cast("date")
+    day = F.regexp_extract(F.col(source_file), r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)
+    return F.when(day != "", day.try_cast("date"))
 
 
 def late_lines(invoices: DataFrame) -> DataFrame:

@@ -179,8 +179,12 @@ def start_address_export(spark: SparkSession, source: str, path: str, checkpoint
     makes every batch land exactly once.
     """
     stream = file_stream(spark, source, ADDRESS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    # One shuffle per (bounded) micro-batch gathers each department into one
+    # task, so a batch adds about one file per department instead of one per
+    # department and task.
     labelled = (label_addresses(stream).where(F.col("code_departement").isNotNull())
-                .withColumn(partition_column, F.col("code_departement")))
+                .withColumn(partition_column, F.col("code_departement"))
+                .repartition(partition_column))
     writer = (labelled.writeStream.format("csv").outputMode("append")
               .options(**csv_write_options(";"))
               .option("checkpointLocation", checkpoint).option("path", path)
