@@ -1,9 +1,11 @@
 """Every job with a reference statement gives the same rows as DuckDB at sf0.01."""
 
+import os
+
 import pytest
 
 from comptoir.plans import addresses, invoices, orders, phones, products, storage, text
-from tests.helpers import compare, duck, rows_of_duck, rows_of_spark, sf_folder
+from tests.helpers import compare, data_root, duck, rows_of_duck, rows_of_spark, sf_folder
 
 CASES = {
     "department_address_counts": (addresses.department_address_counts, addresses.DEPARTMENT_ADDRESS_COUNTS_SQL),
@@ -53,6 +55,12 @@ CASES = {
 }
 
 
+def _folders():
+    # The small copy with NULLs, repeated rows and repeated keys, when present.
+    odd = os.path.join(data_root(), "odd")
+    return ["sf0.01"] + (["odd"] if os.path.isdir(odd) else [])
+
+
 @pytest.fixture(scope="module")
 def folder():
     return sf_folder("sf0.01")
@@ -63,11 +71,21 @@ def con(folder):
     return duck(folder)
 
 
+_CONNECTIONS = {}
+
+
+def _con(name):
+    if name not in _CONNECTIONS:
+        _CONNECTIONS[name] = duck(sf_folder(name))
+    return _CONNECTIONS[name]
+
+
+@pytest.mark.parametrize("data", _folders())
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_reference_sql(spark, data, name):
     job, sql = CASES[name]
-    df = job(spark, folder)
-    problems = compare(rows_of_spark(df), rows_of_duck(con, sql, df.columns))
+    df = job(spark, sf_folder(data))
+    problems = compare(rows_of_spark(df), rows_of_duck(_con(data), sql, df.columns))
     assert not problems, "\n".join(problems)
 
 
