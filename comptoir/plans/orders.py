@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from comptoir.config import run_dir
 from comptoir.functions.amounts import exact_sum, line_amount
-from comptoir.operators.aggregates import attach_group_total
+from comptoir.operators.aggregates import (
+    MAX_BROADCAST_GROUPS, attach_group_total, distinct_key_count_at_most)
 from comptoir.operators.arrays import sorted_value_list
 from comptoir.operators.joins import (
     ORDER_LINE_COLUMNS, join_lines_orders, join_order_details, rows_without_match)
@@ -80,6 +81,46 @@ WITH d AS (
 )
 """
 
+# ------------------------------------------------------ per-order sales
+
+def sales_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Exact sales, joined lines and units of each order, over lines with a known product.
+
+    Reports keyed by header columns (state, city, campaign, month, customer)
+    only need these per-order figures: aggregating the lines before they
+    meet the headers ships about one row per order through the shuffle
+    instead of every line.  Every header row of an order then contributes the
+    order's figures once, which is what joining each line to each header row
+    and summing gives.  The catalogue join happens map-side when Spark's size
+    check broadcasts it.
+    """
+    catalogue = products.select(F.col("PRODUCTID").alias("__product"))
+    known = lines.join(catalogue, lines["productid"] == catalogue["__product"], "inner")
+    return known.groupBy("orderid").agg(
+        F.sum(sales_amount().cast("decimal(38,3)")).alias("order_sales"),
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum(F.col("numunits").cast("bigint")).alias("order_units"),
+    )
+
+
+def header_rollup(lines: DataFrame, headers: DataFrame, products: DataFrame, keys: list,
+                  sales: str = "sales", lines_out: str | None = None,
+                  orders_out: str | None = None) -> DataFrame:
+    """Exact sales (and optionally joined lines and distinct orders) per header ``keys``.
+
+    Equal to grouping the inner join of lines, headers and products by
+    ``keys``; NULL keys form their own groups.  ``keys`` are columns or
+    expressions over header columns.
+    """
+    joined = sales_per_order(lines, products).join(headers, "orderid", "inner")
+    aggs = [F.sum("order_sales").cast("double").alias(sales)]
+    if lines_out:
+        aggs.append(F.sum("order_lines").alias(lines_out))
+    if orders_out:
+        aggs.append(F.countDistinct("orderid").alias(orders_out))
+    return joined.groupBy(*keys).agg(*aggs)
+
+
 # --------------------------------------------------------------- state sales
 
 def state_sales_window(details: DataFrame, key_bound: DataFrame | None = None) -> DataFrame:
@@ -94,11 +135,29 @@ def state_sales_window(details: DataFrame, key_bound: DataFrame | None = None) -
     return with_total.select(*STATE_SALES_COLUMNS)
 
 
+def state_sales_rows(lines: DataFrame, headers: DataFrame, products: DataFrame,
+                     max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """Each joined order line with its state's total sales.
+
+    Same rows as :func:`state_sales_window` over the joined details, but the
+    state totals come from per-order sales (:func:`header_rollup`), so the
+    totals branch shuffles one row per order rather than every line.  The
+    totals are broadcast back when the headers hold at most
+    ``max_broadcast_groups`` distinct states (a proven bound on the number of
+    totals), else joined by shuffle.
+    """
+    details = join_order_details(lines, headers, products)
+    totals = header_rollup(lines, headers, products, ["state"], sales="ventes_par_departement")
+    totals = totals.withColumnRenamed("state", "__state")
+    if distinct_key_count_at_most(headers, ["state"], max_broadcast_groups):
+        totals = F.broadcast(totals)
+    joined = details.join(totals, details["state"].eqNullSafe(totals["__state"]), "inner")
+    return joined.select(*STATE_SALES_COLUMNS)
+
+
 def state_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The state sales rows of :func:`order_state_sales_export`, without writing them."""
-    lines, headers, products = load_orders(spark, folder)
-    return state_sales_window(join_order_details(lines, headers, products),
-                              key_bound=headers.select("state"))
+    return state_sales_rows(*load_orders(spark, folder))
 
 
 STATE_SALES_SCHEMA = T.StructType([
@@ -140,8 +199,7 @@ def _details_with_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Exact sales per (state, city) as stored."""
-    return _details_with_amount(spark, folder).groupBy("state", "city") \
-        .agg(exact_sum("amount", 3).alias("commandes_totales"))
+    return header_rollup(*load_orders(spark, folder), ["state", "city"], sales="commandes_totales")
 
 
 CITY_SALES_TOTALS_SQL = _DETAIL_AMOUNTS_CTE + """
@@ -168,10 +226,7 @@ FROM d GROUP BY PRODUCTGROUPNAME
 
 def campaign_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and distinct orders per marketing campaign."""
-    return _details_with_amount(spark, folder).groupBy("campaignid").agg(
-        exact_sum("amount", 3).alias("sales"),
-        F.countDistinct("orderid").alias("orders"),
-    )
+    return header_rollup(*load_orders(spark, folder), ["campaignid"], orders_out="orders")
 
 
 CAMPAIGN_SALES_SQL = _DETAIL_AMOUNTS_CTE + """
@@ -183,12 +238,8 @@ FROM d GROUP BY campaignid
 
 def monthly_order_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and lines per calendar month of the order date."""
-    d = _details_with_amount(spark, folder)
-    return d.groupBy(F.year("orderdate").alias("order_year"),
-                     F.month("orderdate").alias("order_month")).agg(
-        exact_sum("amount", 3).alias("sales"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    keys = [F.year("orderdate").alias("order_year"), F.month("orderdate").alias("order_month")]
+    return header_rollup(*load_orders(spark, folder), keys, lines_out="lines")
 
 
 MONTHLY_ORDER_SALES_SQL = _DETAIL_AMOUNTS_CTE + """
@@ -204,11 +255,9 @@ def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     The distinct count is keyed first by (customer, order), so a customer
     with a large share of the rows is spread over many tasks.
     """
-    return _details_with_amount(spark, folder).groupBy("customerid").agg(
-        F.countDistinct("orderid").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        exact_sum("amount", 3).alias("sales"),
-    )
+    rollup = header_rollup(*load_orders(spark, folder), ["customerid"], lines_out="lines",
+                           orders_out="orders")
+    return rollup.select("customerid", "orders", "lines", "sales")
 
 
 CUSTOMER_ORDER_TOTALS_SQL = _DETAIL_AMOUNTS_CTE + """
