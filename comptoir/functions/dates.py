@@ -50,3 +50,15 @@ def format_day_month_year(day: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def parse_day(text: Column | str) -> Column:
+    """ISO text (``yyyy-MM-dd``) to a date; text that is not a date gives NULL."""
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), c.try_cast("date"))
+
+
+def parse_time(text: Column | str) -> Column:
+    """ISO text to a zone-less timestamp; text that is not a time gives NULL."""
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), c.try_cast("timestamp_ntz"))

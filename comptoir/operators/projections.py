@@ -1,0 +1,58 @@
+"""Projections, renames, lenient casts and row filters."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from comptoir.functions.validation import lenient_int
+
+
+def project_alias(df: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """Select ``(source, alias)`` pairs; aliases may hold spaces and a source may repeat."""
+    return df.select(*[F.col(src).alias(alias) for src, alias in columns])
+
+
+def cast_lenient(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
+    """Cast the named columns, turning values that do not convert into NULL.
+
+    Text to int only casts text shaped like an integer (a failed cast costs
+    an exception per row); other casts use ``try_cast``.
+    """
+    def cast(name: str, target) -> Column:
+        is_int = (target.strip().lower() in ("int", "integer") if isinstance(target, str)
+                  else isinstance(target, T.IntegerType))
+        if is_int and dict(df.dtypes)[name] == "string":
+            return lenient_int(name)
+        return F.col(name).try_cast(target)
+
+    return df.withColumns({name: cast(name, target) for name, target in types.items()})
+
+
+def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add or replace several columns in one projection (constants included)."""
+    return df.withColumns(dict(exprs))
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns, for example ``_c0`` to ``ID_client`` or measures before a join."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not NULL (pushed down to the scan)."""
+    return df.where(F.col(column).isNotNull())
+
+
+def filter_regex_full(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Rows whose trimmed text equals its first match of ``pattern`` (a whole-value match)."""
+    text = F.trim(F.col(column).cast("string"))
+    return df.where(F.regexp_extract(text, pattern, 0) == text)
+
+
+def filter_regex_exclude(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Rows whose text has no match of ``pattern`` anywhere; NULL values are dropped."""
+    return df.where(~F.col(column).cast("string").rlike(pattern))

@@ -13,10 +13,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comptoir.functions.amounts import exact_sum, flat_discount, line_amount, tiered_discount
 from comptoir.functions.dates import (
-    add_months_snapped, date_shift, days_since, epoch_seconds, format_day_month_year)
+    add_months_snapped, date_shift, days_since, epoch_seconds, format_day_month_year, parse_day,
+    parse_time)
 from comptoir.functions.text import composite_key
 from comptoir.functions.validation import lenient_int
 from comptoir.operators.dedup import copies_report, drop_copies
@@ -134,7 +136,7 @@ def add_calendar_fields(invoices: DataFrame, as_of: dt.date | None = CALENDAR_AS
     the day's midnight UTC and the day as ``dd/MM/yyyy``.  All are NULL for
     a NULL day.
     """
-    typed = invoices.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+    typed = invoices.select(*[_parse_as(f.name, f.dataType, dict(invoices.dtypes)[f.name])
                               for f in INVOICE_SCHEMA.fields])
     day = F.col("InvoiceDate")
     return typed.select(
@@ -148,6 +150,35 @@ def add_calendar_fields(invoices: DataFrame, as_of: dt.date | None = CALENDAR_AS
     )
 
 
+def _parse_as(name: str, dtype, source: str) -> Column:
+    if source != "string" or isinstance(dtype, T.StringType):
+        return F.col(name).cast(dtype).alias(name)
+    if isinstance(dtype, T.DateType):
+        return parse_day(name).alias(name)
+    if isinstance(dtype, T.TimestampNTZType):
+        return parse_time(name).alias(name)
+    if isinstance(dtype, T.IntegerType):
+        return lenient_int(name).alias(name)
+    return F.col(name).try_cast(dtype).alias(name)
+
+
+def read_invoice_files_as_text(spark: SparkSession, paths) -> DataFrame:
+    """Daily invoice files (a folder, glob or list) with every column as text, plus ``source_file``.
+
+    All files are listed and scanned as one table (the union of the files by
+    position, repeats kept) rather than one table per file.
+    """
+    from comptoir.sources.files import scan_csv_strings
+
+    df = scan_csv_strings(spark, paths)
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def invoice_calendar_from_files(spark: SparkSession, paths, as_of: dt.date | None = CALENDAR_AS_OF) -> DataFrame:
+    """Calendar fields of daily files read as text, parsed into the invoice types."""
+    return add_calendar_fields(read_invoice_files_as_text(spark, paths), as_of)
+
+
 def invoice_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every invoice line with its calendar fields, as of 2012-01-01."""
     return add_calendar_fields(read_table(spark, folder, "invoice_lines"))

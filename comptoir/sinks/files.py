@@ -32,6 +32,14 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
     out.write.mode(mode).options(**csv_write_options(sep)).csv(path)
 
 
+def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite",
+                     options: Mapping[str, str] | None = None) -> None:
+    """Write ``df`` as one part file of ``fmt``; only the final write runs in one task."""
+    opts = dict(csv_write_options()) if fmt == "csv" else {}
+    opts.update(options or {})
+    df.repartition(1).write.mode(mode).format(fmt).options(**opts).save(path)
+
+
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a CSV dataset written by this module with its declared schema."""
     return spark.read.schema(schema).options(**csv_read_options(sep=sep)).csv(path)
