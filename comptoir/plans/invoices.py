@@ -457,3 +457,29 @@ def infer_invoice_files(spark: SparkSession, pattern: str, sampling_ratio: float
     from comptoir.sources.files import scan_csv_glob
 
     return scan_csv_glob(spark, pattern, sampling_ratio=sampling_ratio)
+
+
+# -------------------------------------------------------------- data quality
+
+def country_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Country spellings that differ only by case or surrounding spaces, with their line counts.
+
+    Reports group countries as stored, so ``"France"``, ``"france"`` and
+    ``" France"`` are separate groups.  One row per stored spelling whose
+    trimmed, lower-cased form has more than one spelling; ``country_key`` is
+    that form.
+    """
+    inv = read_table(spark, folder, "invoice_lines").where(F.col("Country").isNotNull())
+    counts = (inv.groupBy("Country").agg(F.count(F.lit(1)).alias("lines"))
+              .withColumn("country_key", F.lower(F.trim("Country"))))
+    spellings = counts.groupBy("country_key").agg(F.count(F.lit(1)).alias("spellings"))
+    return (counts.join(spellings.where(F.col("spellings") > 1), "country_key")
+            .select("country_key", "Country", "lines"))
+
+
+COUNTRY_SPELLING_VARIANTS_SQL = """
+WITH c AS (SELECT Country, count(*) AS lines, lower(trim(Country)) AS country_key
+           FROM invoice_lines WHERE Country IS NOT NULL GROUP BY Country)
+SELECT country_key, Country, lines FROM c
+WHERE country_key IN (SELECT country_key FROM c GROUP BY country_key HAVING count(*) > 1)
+"""

@@ -398,3 +398,31 @@ SELECT orderid, coalesce(units, []) AS units,
        CAST(len(list_filter(coalesce(units, []), lambda x: x > 5)) AS INTEGER) AS above_count
 FROM u
 """
+
+
+# ------------------------------------------------------------ data quality
+
+def order_header_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose header was exported more than once, with how the copies differ.
+
+    Every header row of an order joins every one of its lines, so a repeated
+    or corrected header multiplies the order's sales in the joined reports.
+    One row per ``orderid`` with more than one header row: the number of
+    rows, of distinct (declared amount, payment type) versions, and the
+    smallest and largest declared amounts.
+    """
+    headers = read_table(spark, folder, "order_headers")
+    return (headers.groupBy("orderid").agg(
+        F.count(F.lit(1)).alias("header_rows"),
+        F.countDistinct(F.struct("totalprice", "paymenttype")).alias("versions"),
+        F.min("totalprice").alias("min_totalprice"),
+        F.max("totalprice").alias("max_totalprice"))
+        .where(F.col("header_rows") > 1))
+
+
+ORDER_HEADER_CORRECTIONS_SQL = """
+SELECT orderid, count(*) AS header_rows,
+       count(DISTINCT struct_pack(t := totalprice, p := paymenttype)) AS versions,
+       min(totalprice) AS min_totalprice, max(totalprice) AS max_totalprice
+FROM order_headers GROUP BY orderid HAVING count(*) > 1
+"""

@@ -52,6 +52,9 @@ CASES = {
     "keyword_tokens": (text.keyword_tokens, text.KEYWORD_TOKENS_SQL),
     "token_suffix_filter": (text.token_suffix_filter, text.TOKEN_SUFFIX_FILTER_SQL),
     "token_suffix_count": (text.token_suffix_count, text.TOKEN_SUFFIX_COUNT_SQL),
+    "order_header_corrections": (orders.order_header_corrections, orders.ORDER_HEADER_CORRECTIONS_SQL),
+    "country_spelling_variants": (invoices.country_spelling_variants, invoices.COUNTRY_SPELLING_VARIANTS_SQL),
+    "short_postcodes": (addresses.short_postcodes, addresses.SHORT_POSTCODES_SQL),
 }
 
 
