@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 def drop_copies(df: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """Keep one row of each set of equal rows (NULL equals NULL).
 
-    When ``identity`` columns are known to determine the whole row (for
-    example a file name and a row number within the file), grouping on them
-    alone gives the same result with a cheaper shuffle key.
+    Without ``identity`` every column is a grouping key, which Spark runs as
+    a hash aggregation with map-side de-duplication.  With ``identity`` (key
+    columns that determine the rest of the row) only those are compared, but
+    the other columns are then carried through ``first()``, which forces a
+    sort-based aggregation when they include text.
     """
     return df.dropDuplicates(list(identity)) if identity else df.dropDuplicates()
 

@@ -247,13 +247,12 @@ FROM a WHERE InvoiceDate IS NOT NULL AND InvoiceDate < file_day
 # --------------------------------------------------------------------- copies
 
 def invoice_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct invoice line.
+    """One row per distinct invoice line, comparing all eleven columns.
 
-    A file name and a row number within the file identify a row, so
-    de-duplicating on those two columns gives the distinct rows with a
-    small shuffle key.
+    Grouping on every column keeps the aggregation hash-based (no sort) and
+    removes local copies before the shuffle.
     """
-    return drop_copies(read_table(spark, folder, "invoice_lines"), ["source_file", "_c0"])
+    return drop_copies(read_table(spark, folder, "invoice_lines"))
 
 
 INVOICE_DEDUP_SQL = "SELECT DISTINCT * FROM invoice_lines"
