@@ -105,15 +105,17 @@ def sales_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def header_rollup(lines: DataFrame, headers: DataFrame, products: DataFrame, keys: list,
                   sales: str = "sales", lines_out: str | None = None,
-                  orders_out: str | None = None) -> DataFrame:
+                  orders_out: str | None = None, exact: bool = False) -> DataFrame:
     """Exact sales (and optionally joined lines and distinct orders) per header ``keys``.
 
     Equal to grouping the inner join of lines, headers and products by
     ``keys``; NULL keys form their own groups.  ``keys`` are columns or
-    expressions over header columns.
+    expressions over header columns.  Sales are returned as doubles, or as
+    the exact decimal with ``exact`` (for partial totals summed later).
     """
     joined = sales_per_order(lines, products).join(headers, "orderid", "inner")
-    aggs = [F.sum("order_sales").cast("double").alias(sales)]
+    total = F.sum("order_sales")
+    aggs = [(total if exact else total.cast("double")).alias(sales)]
     if lines_out:
         aggs.append(F.sum("order_lines").alias(lines_out))
     if orders_out:

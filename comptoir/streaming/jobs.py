@@ -4,7 +4,7 @@ Each ``start_*`` function starts one query over a folder of arriving files
 and returns it; each ``read_*`` function reads the job's current result.
 With ``available_now`` (the default) a query processes what has arrived and
 stops, which suits scheduled runs; restarting it with the same checkpoint
-continues from the saved offsets and state.
+continues from the saved offsets.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from comptoir.schemas import (
 from comptoir.sinks.files import csv_write_options, read_csv_by_key
 from comptoir.sources.files import csv_read_options
 from comptoir.streaming.files import file_stream
-from comptoir.streaming.running_totals import latest_totals, start_running_totals
-from comptoir.operators.joins import rename_order_measures
-from comptoir.operators.tokens import explode_tokens
+from comptoir.streaming.running_totals import start_partial_totals
+from comptoir.operators.tokens import explode_tokens, word_counts
+from comptoir.operators.windows import tumbling_bucket
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -72,12 +72,11 @@ def read_ingested_invoices(spark: SparkSession, table: str) -> DataFrame:
 
 # -------------------------------------------------------- invoice revenue
 
-def daily_revenue_updates(invoices: DataFrame) -> DataFrame:
-    """Streaming totals per (invoice day, invoice number): lines and exact revenue.
+def daily_revenue_partials(invoices: DataFrame) -> DataFrame:
+    """Lines and exact revenue per (invoice day, invoice number) of one batch.
 
-    Keeping the invoice number in the key makes the distinct-invoice count of
-    a day exact (streaming aggregations cannot count distinct values).  No
-    watermark: late lines still update their day.
+    Keeping the invoice number in the key lets the reader count distinct
+    invoices per day exactly.
     """
     amount = line_amount("Quantity", "UnitPrice", 2).cast("decimal(38,2)")
     return invoices.groupBy("InvoiceDate", "InvoiceNo").agg(
@@ -87,85 +86,79 @@ def daily_revenue_updates(invoices: DataFrame) -> DataFrame:
 def start_daily_revenue(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                         fmt: str = "parquet", max_files_per_trigger: int | None = 8,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep revenue per invoice day current as invoice files arrive."""
+    """Keep revenue per invoice day current as invoice files arrive (late lines included)."""
     stream = file_stream(spark, source, INVOICE_SCHEMA, fmt=fmt,
                          max_files_per_trigger=max_files_per_trigger)
-    return start_running_totals(daily_revenue_updates(stream), log_path, checkpoint, available_now)
+    return start_partial_totals(stream, daily_revenue_partials, log_path, checkpoint, available_now)
 
 
 def read_daily_revenue(spark: SparkSession, log_path: str) -> DataFrame:
     """Current lines, distinct invoices and revenue per invoice day."""
-    per_invoice = latest_totals(spark, log_path, ["InvoiceDate", "InvoiceNo"], ["lines", "revenue"])
-    return per_invoice.groupBy("InvoiceDate").agg(
+    return spark.read.parquet(log_path).groupBy("InvoiceDate").agg(
         F.sum("lines").alias("lines"),
-        F.count("InvoiceNo").alias("invoices"),
+        F.countDistinct("InvoiceNo").alias("invoices"),
         F.sum("revenue").cast("double").alias("revenue"))
 
 
 # ----------------------------------------------------------- state sales
 
-def state_sales_updates(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming exact sales per header state of arriving lines joined to static tables.
-
-    The product catalogue and the headers are static; Spark broadcasts the
-    catalogue when its size estimate allows and otherwise joins by shuffle.
-    """
-    joined = (lines.join(rename_order_measures(headers).select("orderid", "state"), "orderid")
-              .join(products.select(F.col("PRODUCTID").alias("__product")),
-                    F.col("productid") == F.col("__product")))
-    amount = line_amount("numunits", "totalprice", 3).cast("decimal(38,3)")
-    return joined.groupBy("state").agg(F.sum(amount).alias("ventes_par_departement"))
-
-
 def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, products: DataFrame,
                       log_path: str, checkpoint: str, max_files_per_trigger: int | None = 8,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep per-state sales current while order-line files arrive."""
+    """Keep per-state sales current while order-line files arrive.
+
+    Each batch of lines is summed per order, then joined to the static headers
+    and catalogue (:func:`comptoir.plans.orders.header_rollup`), so a batch
+    ships one row per order through its shuffles.
+    """
+    from comptoir.plans.orders import header_rollup
+
     stream = file_stream(spark, source, ORDER_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    return start_running_totals(state_sales_updates(stream, headers, products), log_path,
-                                checkpoint, available_now)
 
+    def aggregate(batch: DataFrame) -> DataFrame:
+        return header_rollup(batch, headers, products, ["state"], sales="ventes_par_departement",
+                             exact=True)
 
-def read_state_sales(spark: SparkSession, log_path: str) -> DataFrame:
-    totals = latest_totals(spark, log_path, ["state"], ["ventes_par_departement"])
-    return totals.select("state", F.col("ventes_par_departement").cast("double"))
+    return start_partial_totals(stream, aggregate, log_path, checkpoint, available_now)
 
 
-# ------------------------------------------------------ five-second counts
+def read_state_sales(spark: SparkSession, log_path: str) -> DataFrame:
+    return spark.read.parquet(log_path).groupBy("state").agg(
+        F.sum("ventes_par_departement").cast("double").alias("ventes_par_departement"))
 
-def window_count_updates(headers: DataFrame, duration: str = "5 seconds") -> DataFrame:
-    """Streaming order counts per event-time window; no watermark, so nothing is dropped as late."""
-    return (headers.where(F.col("orderdate").isNotNull())
-            .groupBy(F.window("orderdate", duration).alias("w"))
-            .agg(F.count(F.lit(1)).alias("orders"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders"))
 
+# ------------------------------------------------------ five-second counts
 
 def start_window_counts(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = 8, available_now: bool = True) -> StreamingQuery:
+                        duration: str = "5 seconds", max_files_per_trigger: int | None = 8,
+                        available_now: bool = True) -> StreamingQuery:
+    """Count orders per event-time window as header files arrive; no row is dropped as late."""
     stream = file_stream(spark, source, ORDER_HEADER_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    return start_running_totals(window_count_updates(stream), log_path, checkpoint, available_now)
 
+    def aggregate(batch: DataFrame) -> DataFrame:
+        buckets = tumbling_bucket(batch.select("orderdate"), "orderdate", duration)
+        return buckets.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("orders"))
 
-def read_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_totals(spark, log_path, ["window_start"], ["window_end", "orders"])
+    return start_partial_totals(stream, aggregate, log_path, checkpoint, available_now)
 
 
-# ------------------------------------------------------------ word counts
+def read_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    return spark.read.parquet(log_path).groupBy("window_start", "window_end") \
+        .agg(F.sum("orders").alias("orders"))
 
-def word_count_updates(lines: DataFrame) -> DataFrame:
-    """Streaming occurrences of every token of arriving text lines."""
-    return explode_tokens(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
+# ------------------------------------------------------------ word counts
 
 def start_word_counts(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = 8, available_now: bool = True) -> StreamingQuery:
+    """Keep word counts current while text-line files arrive."""
     stream = file_stream(spark, source, TEXT_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    return start_running_totals(word_count_updates(stream), log_path, checkpoint, available_now)
+    return start_partial_totals(stream, lambda batch: word_counts(explode_tokens(batch, "value")),
+                                log_path, checkpoint, available_now)
 
 
 def read_word_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_totals(spark, log_path, ["word"], ["count"])
+    return spark.read.parquet(log_path).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 # ------------------------------------------------------ address export

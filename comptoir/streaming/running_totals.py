@@ -1,29 +1,31 @@
-"""Running totals kept by a streaming aggregation and published as a per-batch log.
-
-A streaming ``groupBy`` in update mode emits, each micro-batch, the new
-totals of the keys that changed.  :func:`write_updates` appends those rows
-to a log partitioned by batch id; a replayed batch (after a failure between
-the write and the checkpoint commit) overwrites its own partition, so the
-log never double counts.  :func:`latest_totals` reads the current value of
-every key: the row from its latest batch.
+"""Running totals of a file stream, kept as a log of per-batch partial aggregates.
+
+Each micro-batch is aggregated on its own (``foreachBatch``) and its partial
+totals are written under ``batch_id=<n>``.  The current totals are the sum of
+all partials, read with one hash aggregation.  Nothing is kept in streaming
+state, so late rows of any age still count and state never grows with the
+number of keys.  A batch replayed after a failure reads the same files
+(offsets are logged before a batch runs) and overwrites its own partition,
+so no row is counted twice; the checkpoint's offsets let a restarted query
+continue where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_updates(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending a batch's updated rows under ``batch_id=<n>``."""
+def write_partials(path: str, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``aggregate(batch)`` under ``batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        (aggregate(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN)
@@ -32,30 +34,15 @@ def write_updates(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_running_totals(totals: DataFrame, log_path: str, checkpoint: str,
-                         available_now: bool = True, processing_time: str | None = None,
-                         name: str | None = None) -> StreamingQuery:
-    """Start publishing a streaming aggregation's updates to ``log_path``."""
-    writer = (totals.writeStream.outputMode("update")
+def start_partial_totals(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], log_path: str,
+                         checkpoint: str, available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Start writing each micro-batch's partial totals to ``log_path``."""
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_updates(log_path)))
-    if name:
-        writer = writer.queryName(name)
+              .foreachBatch(write_partials(log_path, aggregate)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
-
-
-def latest_totals(spark: SparkSession, log_path: str, keys: Sequence[str],
-                  values: Sequence[str]) -> DataFrame:
-    """Current value of every key: its row from the latest batch (NULL keys included).
-
-    One grouped pass over the log; the log can be compacted by writing this
-    result back as a new base.
-    """
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
