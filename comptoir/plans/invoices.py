@@ -162,16 +162,21 @@ def _parse_as(name: str, dtype, source: str) -> Column:
     return F.col(name).try_cast(dtype).alias(name)
 
 
-def read_invoice_files_as_text(spark: SparkSession, paths) -> DataFrame:
+def read_invoice_files_as_text(spark: SparkSession, paths, multi_line: bool = True) -> DataFrame:
     """Daily invoice files (a folder, glob or list) with every column as text, plus ``source_file``.
 
     All files are listed and scanned as one table (the union of the files by
-    position, repeats kept) rather than one table per file.
+    position, repeats kept) rather than one table per file.  A landing folder
+    laid out as ``source_file=<name>/`` directories keeps the name; otherwise
+    ``source_file`` is the file's path.  ``multi_line`` allows quoted line
+    breaks in descriptions (each file is then read by one task).
     """
     from comptoir.sources.files import scan_csv_strings
 
-    df = scan_csv_strings(spark, paths)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    df = scan_csv_strings(spark, paths, multi_line=multi_line)
+    if "source_file" not in df.columns:
+        df = df.withColumn("source_file", F.col("_metadata.file_path"))
+    return df
 
 
 def invoice_calendar_from_files(spark: SparkSession, paths, as_of: dt.date | None = CALENDAR_AS_OF) -> DataFrame:
@@ -388,18 +393,26 @@ FROM invoice_lines GROUP BY CustomerID
 """
 
 
-def daily_invoice_union_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per daily file and in the union of all files.
+def union_counts(union: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Rows per file and in the whole union, on every file's row.
 
-    The landed table is the union of the daily files (by position, repeats
-    kept).  Per-file counts combine map-side; the union total is summed over
-    the per-file counts, whose number is bounded by the number of files.
+    Per-file counts combine map-side; the union total is summed over the
+    per-file counts, whose number is bounded by the number of files.
     """
-    inv = read_table(spark, folder, "invoice_lines")
-    per_file = inv.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_rows"))
+    per_file = union.groupBy(file_column).agg(F.count(F.lit(1)).alias("file_rows"))
     return per_file.withColumn("union_rows", F.sum("file_rows").over(Window.partitionBy()))
 
 
+def invoice_file_union_counts(spark: SparkSession, paths) -> DataFrame:
+    """Union the daily invoice files by position (repeats kept) and count rows per file and overall."""
+    return union_counts(read_invoice_files_as_text(spark, paths))
+
+
+def daily_invoice_union_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per daily file and in the union, over the landed table (the union of the files)."""
+    return union_counts(read_table(spark, folder, "invoice_lines"))
+
+
 DAILY_INVOICE_UNION_COUNTS_SQL = """
 SELECT source_file, count(*) AS file_rows, sum(count(*)) OVER () AS union_rows
 FROM invoice_lines GROUP BY source_file
