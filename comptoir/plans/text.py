@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.config import run_dir
+from comptoir.config import run_dir, shared_dir
 from comptoir.functions.text import capitalise_first, text_length, tokenize
 from comptoir.operators.tokens import explode_tokens, word_counts
 from comptoir.sinks.files import read_text_pairs, sink_text_pairs
@@ -42,6 +42,25 @@ def export_word_counts(spark: SparkSession, lines: DataFrame, path: str) -> Data
     return read_text_pairs(spark, path, "word", "count")
 
 
+def read_text_files(spark: SparkSession, paths) -> DataFrame:
+    """Lines of the text files under ``paths`` (``file_path``, ``value``).
+
+    A folder laid out as ``file_path=<name>/`` directories keeps the name;
+    otherwise ``file_path`` is the file's path.
+    """
+    from comptoir.sources.files import scan_text
+
+    lines = scan_text(spark, paths, with_file=False)
+    if "file_path" not in lines.columns:
+        lines = lines.withColumn("file_path", F.col("_metadata.file_path"))
+    return lines.select("file_path", "value")
+
+
+def word_count_files(spark: SparkSession, paths, target: str) -> DataFrame:
+    """Count every word of the text files under ``paths``; save ``(word,count)`` lines to ``target``."""
+    return export_word_counts(spark, read_text_files(spark, paths), target)
+
+
 def word_count_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Count every word of the text files and save the counts as text in a separate folder."""
     target = path or run_dir(spark, "word_count_export")
@@ -92,6 +111,7 @@ def approx_frequent_words(spark: SparkSession, folder: str, support: float = 0.0
     error bound.  They are checkpointed once, so the token total and the
     filter read the counts rather than tokenising the text twice.
     """
+    shared_dir(spark)  # makes sure a checkpoint folder is registered
     counts = count_words(text_lines(spark, folder)).checkpoint(eager=True)
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(support * total)) \

@@ -195,3 +195,16 @@ def test_jdbc_options_keep_rows_outside_bounds():
     assert opts["partitionColumn"] == "orderid" and opts["numPartitions"] == "4"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:postgresql://db/shop", partition_column="orderid")
+
+
+def test_word_count_over_text_files(spark, tmp_out):
+    from comptoir.plans.text import word_count_files
+
+    for name, body in (("a.txt", "le chat\r\n le  chat  \n\n"), ("b.txt", "   \nchat\tnoir")):
+        folder = os.path.join(tmp_out, "texts", f"file_path={name}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.txt"), "w") as f:
+            f.write(body)
+    got = {r.word: r["count"] for r in
+           word_count_files(spark, os.path.join(tmp_out, "texts"), os.path.join(tmp_out, "out")).collect()}
+    assert got == {"le": 2, "chat\r": 1, "": 3, "chat": 1, "chat\tnoir": 1}
