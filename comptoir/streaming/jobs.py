@@ -21,6 +21,10 @@ from comptoir.schemas import (
 from comptoir.sinks.files import csv_write_options, read_csv_by_key
 from comptoir.sources.files import csv_read_options
 from comptoir.streaming.files import file_stream
+from pyspark.sql import types as T
+
+# Plain text files: one line per row.
+TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 from comptoir.streaming.running_totals import start_partial_totals
 from comptoir.operators.tokens import explode_tokens, word_counts
 from comptoir.operators.windows import tumbling_bucket
@@ -150,9 +154,18 @@ def read_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
 # ------------------------------------------------------------ word counts
 
 def start_word_counts(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 8, available_now: bool = True) -> StreamingQuery:
-    """Keep word counts current while text-line files arrive."""
-    stream = file_stream(spark, source, TEXT_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+                      max_files_per_trigger: int | None = 8, available_now: bool = True,
+                      fmt: str = "text") -> StreamingQuery:
+    """Keep word counts current while text files arrive.
+
+    ``fmt`` "text" reads plain text files (lines split at "\\n" only);
+    "parquet" reads files of text-line rows (a ``value`` column).
+    """
+    if fmt == "text":
+        stream = file_stream(spark, source, TEXT_FILE_SCHEMA, fmt="text",
+                             max_files_per_trigger=max_files_per_trigger, options={"lineSep": "\n"})
+    else:
+        stream = file_stream(spark, source, TEXT_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return start_partial_totals(stream, lambda batch: word_counts(explode_tokens(batch, "value")),
                                 log_path, checkpoint, available_now)
 

@@ -14,12 +14,12 @@ def test_word_counts_resume_without_recounting(spark, tmp_out):
     first = spark.createDataFrame([("a.txt", 1, " a  b  "), ("a.txt", 2, "")], TEXT_LINE_SCHEMA)
     second = spark.createDataFrame([("b.txt", 1, "a a\tb"), ("b.txt", 2, "   ")], TEXT_LINE_SCHEMA)
     first.write.mode("append").parquet(src)
-    run_available(jobs.start_word_counts(spark, src, log, ck))
+    run_available(jobs.start_word_counts(spark, src, log, ck, fmt="parquet"))
     # A restart with nothing new changes nothing.
-    run_available(jobs.start_word_counts(spark, src, log, ck))
+    run_available(jobs.start_word_counts(spark, src, log, ck, fmt="parquet"))
     assert {r.word: r["count"] for r in jobs.read_word_counts(spark, log).collect()} == {"": 3, "a": 1, "b": 1}
     second.write.mode("append").parquet(src)
-    run_available(jobs.start_word_counts(spark, src, log, ck))
+    run_available(jobs.start_word_counts(spark, src, log, ck, fmt="parquet"))
     got = {r.word: r["count"] for r in jobs.read_word_counts(spark, log).collect()}
     assert got == {"": 3, "a": 2, "b": 1, "a\tb": 1}
 
@@ -63,3 +63,17 @@ def test_invoice_ingest_restart_writes_each_file_once(spark, tmp_out):
     back = jobs.read_ingested_invoices(spark, table)
     assert back.count() == 5
     assert {r.source_file for r in back.collect()} == {"factures/2011-01-01.csv", "factures/2011-01-02.csv"}
+
+
+def test_word_counts_over_arriving_text_files(spark, tmp_out):
+    src, log, ck = (os.path.join(tmp_out, d) for d in ("in", "log", "ck"))
+    os.makedirs(os.path.join(src, "file_path=a.txt"))
+    with open(os.path.join(src, "file_path=a.txt", "part-0.txt"), "w") as f:
+        f.write("le chat\r\n\n")
+    run_available(jobs.start_word_counts(spark, src, log, ck))
+    os.makedirs(os.path.join(src, "file_path=b.txt"))
+    with open(os.path.join(src, "file_path=b.txt", "part-0.txt"), "w") as f:
+        f.write("  le\n   \n")
+    run_available(jobs.start_word_counts(spark, src, log, ck))
+    got = {r.word: r["count"] for r in jobs.read_word_counts(spark, log).collect()}
+    assert got == {"le": 2, "chat\r": 1, "": 3}
