@@ -88,11 +88,18 @@ def daily_revenue_partials(invoices: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                        fmt: str = "parquet", max_files_per_trigger: int | None = 8,
+                        fmt: str = "csv", max_files_per_trigger: int | None = 8,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep revenue per invoice day current as invoice files arrive (late lines included)."""
-    stream = file_stream(spark, source, INVOICE_SCHEMA, fmt=fmt,
-                         max_files_per_trigger=max_files_per_trigger)
+    """Keep revenue per invoice day current as daily invoice files arrive (late lines included).
+
+    ``fmt`` "csv" reads daily export files (see :func:`invoice_landing_stream`);
+    "parquet" reads files of typed invoice rows.
+    """
+    if fmt == "csv":
+        stream = invoice_landing_stream(spark, source, max_files_per_trigger)
+    else:
+        stream = file_stream(spark, source, INVOICE_SCHEMA, fmt=fmt,
+                             max_files_per_trigger=max_files_per_trigger)
     return start_partial_totals(stream, daily_revenue_partials, log_path, checkpoint, available_now)
 
 

@@ -77,3 +77,22 @@ def test_word_counts_over_arriving_text_files(spark, tmp_out):
     run_available(jobs.start_word_counts(spark, src, log, ck))
     got = {r.word: r["count"] for r in jobs.read_word_counts(spark, log).collect()}
     assert got == {"le": 2, "chat\r": 1, "": 3}
+
+
+def test_daily_revenue_counts_late_lines(spark, tmp_out):
+    landing, log, ck = (os.path.join(tmp_out, d) for d in ("landing", "log", "ck"))
+
+    def land(rows):
+        (spark.createDataFrame(rows, INVOICE_SCHEMA).write.mode("append")
+         .options(**csv_write_options(",")).partitionBy("source_file").csv(landing))
+
+    d1, d2 = dt.date(2011, 1, 1), dt.date(2011, 1, 2)
+    land([("0", 10, "A", "x", 2, d1, 1.25, None, "France", None, "f/2011-01-01.csv"),
+          ("1", 10, "A", "x", 1, d1, None, None, "France", None, "f/2011-01-01.csv")])
+    run_available(jobs.start_daily_revenue(spark, landing, log, ck))
+    # The next day's file carries a late line of the first day.
+    land([("0", 11, "B", "y", -1, d1, 3.0, None, "USA", None, "f/2011-01-02.csv"),
+          ("1", None, "C", "z", 4, d2, 0.5, None, "USA", None, "f/2011-01-02.csv")])
+    run_available(jobs.start_daily_revenue(spark, landing, log, ck))
+    got = {r.InvoiceDate: (r.lines, r.invoices, r.revenue) for r in jobs.read_daily_revenue(spark, log).collect()}
+    assert got == {d1: (3, 2, -0.5), d2: (1, 0, 2.0)}
