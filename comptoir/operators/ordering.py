@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sort_desc(df: DataFrame, column: str) -> DataFrame:
-    """All rows ordered by ``column`` descending, NULLs last (a range-partitioned sort)."""
-    return df.orderBy(F.col(column).desc_nulls_last())
+def sort_desc(df: DataFrame, column: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """All rows ordered by ``column`` descending, NULLs last (a range-partitioned sort).
+
+    ``tie_breakers`` order rows with equal values; with high-cardinality
+    columns they also let range partitioning spread a large group of equal
+    values over several partitions instead of one.
+    """
+    return df.orderBy(F.col(column).desc_nulls_last(), *[F.col(c).asc() for c in tie_breakers])
 
 
 def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:

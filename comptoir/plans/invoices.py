@@ -93,8 +93,14 @@ def undiscounted_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoices_by_amount_desc(spark: SparkSession, folder: str) -> DataFrame:
-    """All enriched lines, largest amount first, NULL amounts last."""
-    return sort_desc(invoice_enrichment(spark, folder), "total_amount")
+    """All enriched lines, largest amount first, NULL amounts last.
+
+    Ties are ordered by file and row number: the order among equal amounts
+    is free, and the extra keys let the range partitioner split a large group
+    of equal amounts (NULLs included) over several tasks.
+    """
+    return sort_desc(invoice_enrichment(spark, folder), "total_amount",
+                     tie_breakers=["source_file", "ID_client"])
 
 
 def top_invoice_lines(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -162,14 +168,14 @@ def _parse_as(name: str, dtype, source: str) -> Column:
     return F.col(name).try_cast(dtype).alias(name)
 
 
-def read_invoice_files_as_text(spark: SparkSession, paths, multi_line: bool = True) -> DataFrame:
+def read_invoice_files_as_text(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
     """Daily invoice files (a folder, glob or list) with every column as text, plus ``source_file``.
 
     All files are listed and scanned as one table (the union of the files by
     position, repeats kept) rather than one table per file.  A landing folder
     laid out as ``source_file=<name>/`` directories keeps the name; otherwise
     ``source_file`` is the file's path.  ``multi_line`` allows quoted line
-    breaks in descriptions (each file is then read by one task).
+    breaks in values (each file is then read by one task instead of split).
     """
     from comptoir.sources.files import scan_csv_strings
 
@@ -451,16 +457,17 @@ def approx_invoice_amount_quantiles(spark: SparkSession, folder: str,
 
 # ------------------------------------------------------------------ landing
 
-def land_invoice_files(spark: SparkSession, landing: str, table: str) -> DataFrame:
+def land_invoice_files(spark: SparkSession, landing: str, table: str, multi_line: bool = False) -> DataFrame:
     """Land daily invoice CSV files as one typed Parquet table and return it.
 
     Files are read with the fixed schema (header skipped, bad fields NULL,
     rows kept), each row records its source file, and the table is written
-    in parallel, replacing ``table``.
+    in parallel, replacing ``table``.  Files are split across tasks unless
+    ``multi_line`` allows quoted line breaks in values.
     """
     from comptoir.sources.files import read_invoice_landing
 
-    read_invoice_landing(spark, landing, multi_line=True).write.mode("overwrite").parquet(table)
+    read_invoice_landing(spark, landing, multi_line=multi_line).write.mode("overwrite").parquet(table)
     return spark.read.schema(INVOICE_SCHEMA).parquet(table)
 
 

@@ -41,7 +41,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # ------------------------------------------------------------ invoice landing
 
 def invoice_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 8,
-                           sep: str = ",") -> DataFrame:
+                           sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Daily invoice CSV files as they arrive, with the fixed schema and their source file.
 
     A landing folder laid out as ``source_file=<name>/`` directories keeps the
@@ -49,7 +49,7 @@ def invoice_landing_stream(spark: SparkSession, landing: str, max_files_per_trig
     """
     stream = file_stream(spark, landing, INVOICE_SCHEMA, fmt="csv",
                          max_files_per_trigger=max_files_per_trigger,
-                         options=csv_read_options(sep=sep, multi_line=True))
+                         options=csv_read_options(sep=sep, multi_line=multi_line))
     named = F.coalesce(F.col("source_file"), F.col("_metadata.file_path"))
     return stream.select(*[f.name for f in INVOICE_FILE_SCHEMA.fields], named.alias("source_file"))
 
