@@ -30,8 +30,8 @@ def exact_sum(amount: Column | str, scale: int) -> Column:
 def flat_discount(total_amount: Column | str, threshold: float = 20, discount: int = 3) -> Column:
     """Flat discount amount: 0 below ``threshold``, else ``discount``.
 
-    A NULL amount fails the comparison and so gets the discount, as the
-    original rule does.
+    Only a known amount below the threshold is spared: a NULL amount fails
+    the comparison and gets the discount.
     """
     return F.when(_col(total_amount) < threshold, F.lit(0)).otherwise(F.lit(discount))
 
