@@ -45,6 +45,13 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str
     return spark.read.schema(schema).options(**csv_read_options(sep=sep)).csv(path)
 
 
+def keyed_for_export(df: DataFrame, key: str, partition_column: str = "dept") -> DataFrame:
+    """Rows with a non-NULL ``key``, the key copied to ``partition_column``, rebalanced on it."""
+    return (df.where(F.col(key).isNotNull())
+            .withColumn(partition_column, F.col(key))
+            .hint("rebalance", partition_column))
+
+
 def sink_csv_by_key(df: DataFrame, key: str, path: str, sep: str = ";",
                     partition_column: str = "dept") -> None:
     """One CSV set per non-NULL ``key`` value under ``path/<partition_column>=<value>/``.
@@ -56,9 +63,7 @@ def sink_csv_by_key(df: DataFrame, key: str, path: str, sep: str = ";",
     exactly the keys it exports.  A rebalance on the key lets adaptive
     execution split a hot key over several files instead of one task.
     """
-    keyed = (df.where(F.col(key).isNotNull())
-             .withColumn(partition_column, F.col(key))
-             .hint("rebalance", partition_column))
+    keyed = keyed_for_export(df, key, partition_column)
     (keyed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**csv_write_options(sep))

@@ -62,3 +62,25 @@ def test_word_counts_combine_before_the_shuffle(spark, folder):
 def test_department_counts_have_no_python(spark, folder):
     p = plan(addresses.department_address_counts(spark, folder))
     assert "Python" not in p
+
+
+def test_department_export_scans_the_input_once(spark, folder):
+    from comptoir.plans.addresses import label_addresses
+    from comptoir.sinks.files import keyed_for_export
+    from comptoir.tables import read_table
+
+    keyed = keyed_for_export(label_addresses(read_table(spark, folder, "addresses")), "code_departement")
+    p = plan(keyed)
+    assert p.count("FileScan parquet") == 1
+    assert "RebalancePartitions" in keyed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from comptoir.config import run_dir, shared_dir
+
+    folder = shared_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert folder == configured.rstrip("/")
+    assert run_dir(spark, "job").startswith(f"{folder}/comptoir/job/")
+    assert run_dir(spark, "job") != run_dir(spark, "job")
