@@ -17,7 +17,7 @@ def valid_phone(c: Column | str, pattern: str = PHONE_PATTERN) -> Column:
 
 
 # Text that can be a whole number in int range: optional sign, 1 to 10 digits.
-_INT_TEXT = r"^[+-]?[0-9]{1,10}$"
+_INT_TEXT = r"^[+-]?[0-9]{1,10}\z"
 
 
 def lenient_int(c: Column | str) -> Column:

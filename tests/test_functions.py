@@ -31,8 +31,9 @@ def test_discounts(spark):
 
 
 def test_lenient_int(spark):
-    df = one_col(spark, ["85123A", " 12 ", "12.7", "PORT", None, "99999999999"])
-    assert [r[0] for r in df.select(lenient_int("v")).collect()] == [None, 12, None, None, None, None]
+    df = one_col(spark, ["85123A", " 12 ", "12.7", "PORT", None, "99999999999", "12\n", "-7", "2147483648"])
+    assert [r[0] for r in df.select(lenient_int("v")).collect()] == [
+        None, 12, None, None, None, None, None, -7, None]
 
 
 def test_composite_key(spark):
