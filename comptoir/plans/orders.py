@@ -370,8 +370,8 @@ def order_five_second_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 ORDER_FIVE_SECOND_BUCKETS_SQL = """
 SELECT orderid, orderdate,
-       to_timestamp(floor(epoch(orderdate) / 5) * 5)::TIMESTAMP AS window_start,
-       to_timestamp(floor(epoch(orderdate) / 5) * 5 + 5)::TIMESTAMP AS window_end
+       time_bucket(INTERVAL 5 SECOND, orderdate) AS window_start,
+       time_bucket(INTERVAL 5 SECOND, orderdate) + INTERVAL 5 SECOND AS window_end
 FROM order_headers WHERE orderdate IS NOT NULL
 """
 
