@@ -25,6 +25,12 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Scan splits and post-shuffle partitions of about 256 MB: adaptive
+    # execution coalesces small shuffle partitions and splits skewed ones
+    # around this size, so ``spark.sql.shuffle.partitions`` can be set high
+    # (thousands) on a large cluster without producing tiny tasks.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
