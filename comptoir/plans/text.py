@@ -25,7 +25,7 @@ _TOKENS_SQL = ("CASE WHEN rtrim(value, ' ') = '' AND value <> '' THEN []::VARCHA
                "ELSE string_split(rtrim(value, ' '), ' ') END")
 
 
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 
 
@@ -64,7 +64,7 @@ def word_count_files(spark: SparkSession, paths, target: str) -> DataFrame:
 def word_count_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Count every word of the text files and save the counts as text in a separate folder."""
     target = path or run_dir(spark, "word_count_export")
-    return export_word_counts(spark, text_lines(spark, folder), target)
+    return export_word_counts(spark, _text_lines(spark, folder), target)
 
 
 WORD_COUNT_SQL = f"""
@@ -76,7 +76,7 @@ GROUP BY word
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Word frequencies per text file."""
-    tokens = explode_tokens(text_lines(spark, folder), "value", keep=["file_path"])
+    tokens = explode_tokens(_text_lines(spark, folder), "value", keep=["file_path"])
     return word_counts(tokens, by=["file_path"])
 
 
@@ -94,7 +94,7 @@ def word_frequency_top_k(spark: SparkSession, folder: str, k: int = 100) -> Data
     move; the rank is numbered over those ``k`` rows.
     """
     order = [F.col("count").desc(), F.col("word").asc()]
-    top = count_words(text_lines(spark, folder)).orderBy(*order).limit(k)
+    top = count_words(_text_lines(spark, folder)).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "count")
 
 
@@ -112,7 +112,7 @@ def approx_frequent_words(spark: SparkSession, folder: str, support: float = 0.0
     filter read the counts rather than tokenising the text twice.
     """
     shared_dir(spark)  # makes sure a checkpoint folder is registered
-    counts = count_words(text_lines(spark, folder)).checkpoint(eager=True)
+    counts = count_words(_text_lines(spark, folder)).checkpoint(eager=True)
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(support * total)) \
         .select("word", F.col("count").alias("approx_count"))
@@ -120,7 +120,7 @@ def approx_frequent_words(spark: SparkSession, folder: str, support: float = 0.0
 
 def approx_distinct_words(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct tokens (HyperLogLog++) and the exact token total, in one pass."""
-    tokens = explode_tokens(text_lines(spark, folder), "value")
+    tokens = explode_tokens(_text_lines(spark, folder), "value")
     return tokens.agg(F.approx_count_distinct("word", rsd=relative_sd).alias("distinct_words"),
                       F.count(F.lit(1)).alias("tokens"))
 
@@ -139,7 +139,7 @@ def line_features(lines: DataFrame, keyword: str = KEYWORD) -> DataFrame:
 
 def text_line_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per text line: upper-cased text, keyword flag and lengths."""
-    return line_features(text_lines(spark, folder))
+    return line_features(_text_lines(spark, folder))
 
 
 TEXT_LINE_FEATURES_SQL = f"""
@@ -153,7 +153,7 @@ FROM text_lines
 
 def first_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """First token of each upper-cased line, paired with 1 (NULL for a line of spaces)."""
-    return text_lines(spark, folder).select(
+    return _text_lines(spark, folder).select(
         "file_path", "line_no",
         F.get(tokenize(F.upper("value")), 0).alias("first_word"),
         F.lit(1).alias("one"))
@@ -170,7 +170,7 @@ FROM (SELECT *, upper(replace(value, 'ß', 'SS')) AS u FROM text_lines)
 
 def keyword_tokens(spark: SparkSession, folder: str, keyword: str = KEYWORD) -> DataFrame:
     """Every token containing ``keyword``, as (word, 1) rows with their line."""
-    tokens = explode_tokens(text_lines(spark, folder), "value", keep=["file_path", "line_no"])
+    tokens = explode_tokens(_text_lines(spark, folder), "value", keep=["file_path", "line_no"])
     return tokens.where(F.col("word").contains(keyword)).withColumn("value", F.lit(1))
 
 
@@ -183,7 +183,7 @@ WHERE contains(word, '{KEYWORD}')
 
 def token_suffix_filter(spark: SparkSession, folder: str, suffix: str = "n") -> DataFrame:
     """Per line, the tokens ending with ``suffix`` (in order, repeats kept)."""
-    return text_lines(spark, folder).select(
+    return _text_lines(spark, folder).select(
         "file_path", "line_no",
         F.filter(tokenize("value"), lambda t: t.endswith(suffix)).alias("words_n"))
 
@@ -196,7 +196,7 @@ FROM text_lines
 
 def token_suffix_count(spark: SparkSession, folder: str, suffix: str = "a") -> DataFrame:
     """Per line, how many tokens end with ``suffix``."""
-    return text_lines(spark, folder).select(
+    return _text_lines(spark, folder).select(
         "file_path", "line_no",
         F.size(F.filter(tokenize("value"), lambda t: t.endswith(suffix))).alias("count_a"))
 
@@ -209,5 +209,5 @@ FROM text_lines
 
 def capitalised_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per line, its tokens with only the first character upper-cased."""
-    return text_lines(spark, folder).select(
+    return _text_lines(spark, folder).select(
         "file_path", "line_no", F.transform(tokenize("value"), capitalise_first).alias("capitalised"))
