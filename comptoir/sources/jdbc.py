@@ -56,9 +56,12 @@ def scan_jdbc_query(spark: SparkSession, url: str, sql: str,
 
 
 # Sales per state and city computed by the database from the order headers:
-# units times the declared order amount, rounded to a whole number.
+# units times the declared order amount, rounded to a whole number.  The
+# amount is taken as a 2-place decimal so ROUND rounds ties away from zero
+# (on a double, PostgreSQL and MySQL round ties to even).
 CITY_SALES_SUBQUERY = (
-    "SELECT state, city, SUM(ROUND(numunits * totalprice)) AS commandes_totales "
+    "SELECT state, city, "
+    "SUM(ROUND(numunits * CAST(totalprice AS DECIMAL(18, 2)))) AS commandes_totales "
     "FROM {table} GROUP BY state, city"
 )
 

@@ -67,9 +67,9 @@ def rows_of_duck(con, sql, columns=None):
     return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
-def _close(a, b, rel=1e-9):
+def _close(a, b, rel=0.0):
     if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=0.0)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     return a == b
