@@ -96,3 +96,25 @@ def test_daily_revenue_counts_late_lines(spark, tmp_out):
     run_available(jobs.start_daily_revenue(spark, landing, log, ck))
     got = {r.InvoiceDate: (r.lines, r.invoices, r.revenue) for r in jobs.read_daily_revenue(spark, log).collect()}
     assert got == {d1: (3, 2, -0.5), d2: (1, 0, 2.0)}
+
+
+def test_address_export_appends_each_batch_once(spark, tmp_out):
+    from comptoir.schemas import ADDRESS_SCHEMA
+
+    src, out, ck = (os.path.join(tmp_out, d) for d in ("in", "out", "ck"))
+    # Made-up addresses for the test.
+    first = [("A1", "1", "Rue ", "01000", "Bourg", "OSM", "46.2", "5.2"),
+             ("A2", "2", "Rue", None, "Nulle", "CAD", None, None)]
+    second = [("A3", "3 bis", "Allée; \"x\"", "97400", "Saint-Denis", "0+O", "", "1,5"),
+              ("A4", "4", "Rue", "01500", "Ambérieu", "O+O", "1", "2")]
+    spark.createDataFrame(first, ADDRESS_SCHEMA).write.mode("append").parquet(src)
+    run_available(jobs.start_address_export(spark, src, out, ck))
+    spark.createDataFrame(second, ADDRESS_SCHEMA).write.mode("append").parquet(src)
+    run_available(jobs.start_address_export(spark, src, out, ck))
+    run_available(jobs.start_address_export(spark, src, out, ck))
+    got = {r.id_bano: r for r in jobs.read_address_export(spark, out).collect()}
+    assert sorted(got) == ["A1", "A3", "A4"]
+    assert got["A3"].code_departement == "97" and got["A3"].libelle_source == "OpenData enrichi par OSM"
+    assert got["A3"].nom_voie == 'Allée; "x"' and got["A3"].latitude == ""
+    assert got["A1"].nom_voie == "Rue " and got["A4"].libelle_source is None
+    assert sorted(n for n in os.listdir(out) if n.startswith("dept=")) == ["dept=01", "dept=97"]
