@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.functions.amounts import line_amount
@@ -113,6 +114,20 @@ def read_daily_revenue(spark: SparkSession, log_path: str) -> DataFrame:
 
 # ----------------------------------------------------------- state sales
 
+def prepare_static_headers(spark: SparkSession, headers: DataFrame, partitions: int | None = None,
+                           level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """The order headers as a streamed join needs them: ``(orderid, state)``, hash-partitioned
+    on ``orderid`` and persisted.
+
+    A stream-static join otherwise re-reads and re-shuffles the whole static
+    side in every micro-batch.  With the headers kept partitioned on the join
+    key, a batch only shuffles its own per-order sums into the same
+    partitions.  The caller unpersists the result when the stream stops.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return headers.select("orderid", "state").repartition(n, "orderid").persist(level)
+
+
 def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, products: DataFrame,
                       log_path: str, checkpoint: str, max_files_per_trigger: int | None = 8,
                       available_now: bool = True) -> StreamingQuery:
@@ -120,7 +135,8 @@ def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, prod
 
     Each batch of lines is summed per order, then joined to the static headers
     and catalogue (:func:`comptoir.plans.orders.header_rollup`), so a batch
-    ships one row per order through its shuffles.
+    ships one row per order through its shuffles.  Pass headers prepared by
+    :func:`prepare_static_headers` to avoid re-shuffling them every batch.
     """
     from comptoir.plans.orders import header_rollup
 

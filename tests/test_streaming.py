@@ -118,3 +118,33 @@ def test_address_export_appends_each_batch_once(spark, tmp_out):
     assert got["A3"].nom_voie == 'Allée; "x"' and got["A3"].latitude == ""
     assert got["A1"].nom_voie == "Rue " and got["A4"].libelle_source is None
     assert sorted(n for n in os.listdir(out) if n.startswith("dept=")) == ["dept=01", "dept=97"]
+
+
+def test_state_sales_with_prepared_headers(spark, tmp_out):
+    from pyspark.sql import functions as F
+
+    from comptoir.schemas import ORDER_LINE_SCHEMA, PRODUCT_SCHEMA
+
+    src, log, ck = (os.path.join(tmp_out, d) for d in ("in", "log", "ck"))
+
+    def header(oid, state):
+        return (oid, 1, None, None, None, state, None, None, 10.0, 1, 1)
+
+    headers = spark.createDataFrame([header(1, "NY"), header(1, "NY"), header(2, None), header(3, "CA")],
+                                    ORDER_HEADER_SCHEMA)
+    products = spark.createDataFrame([(7, "p", "AA", "g", "Y", 1)], PRODUCT_SCHEMA)
+    prepared = jobs.prepare_static_headers(spark, headers, partitions=4)
+
+    def line(lid, oid, pid, units, price):
+        return (lid, oid, pid, None, None, None, units, price)
+
+    spark.createDataFrame([line(1, 1, 7, 2, 1.25), line(2, 2, 7, None, 3.0)], ORDER_LINE_SCHEMA) \
+        .write.mode("append").parquet(src)
+    run_available(jobs.start_state_sales(spark, src, prepared, products, log, ck))
+    spark.createDataFrame([line(3, 3, 7, 1, 0.5), line(4, 1, 8, 9, 9.0), line(5, 9, 7, 1, 1.0)],
+                          ORDER_LINE_SCHEMA).write.mode("append").parquet(src)
+    run_available(jobs.start_state_sales(spark, src, prepared, products, log, ck))
+    prepared.unpersist()
+    got = {r.state: r.ventes_par_departement for r in jobs.read_state_sales(spark, log).collect()}
+    # Order 1 has two header rows, so its line counts twice; unknown products and orders drop out.
+    assert got == {"NY": 5.0, None: None, "CA": 0.5}
