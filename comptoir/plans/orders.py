@@ -169,20 +169,22 @@ STATE_SALES_SCHEMA = T.StructType([
 ])
 
 
-def export_state_sales(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write the state sales rows as one CSV file with a header, replacing ``path``.
+def export_state_sales(spark: SparkSession, rows: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write the state sales rows as CSV with a header, replacing ``path``; return them read back.
 
-    Only the final write runs in one task; the joins and totals upstream stay
-    parallel.  Returns the rows read back from the file.
+    With ``single_file`` (one file for downstream tools) only the final write
+    runs in one task; the joins and totals upstream stay parallel.  For large
+    volumes pass ``single_file=False`` to write one file per task.
     """
-    sink_csv(rows, path, sep=",", mode="overwrite", single_file=True)
+    sink_csv(rows, path, sep=",", mode="overwrite", single_file=single_file)
     return read_csv_back(spark, path, STATE_SALES_SCHEMA, sep=",")
 
 
-def order_state_sales_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def order_state_sales_export(spark: SparkSession, folder: str, path: str | None = None,
+                             single_file: bool = True) -> DataFrame:
     """Order analytics entry point: state totals on every joined line, exported as one CSV file."""
     target = path or run_dir(spark, "order_state_sales_export")
-    return export_state_sales(spark, state_sales(spark, folder), target)
+    return export_state_sales(spark, state_sales(spark, folder), target, single_file)
 
 
 STATE_SALES_SQL = """

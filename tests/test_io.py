@@ -208,3 +208,17 @@ def test_word_count_over_text_files(spark, tmp_out):
     got = {r.word: r["count"] for r in
            word_count_files(spark, os.path.join(tmp_out, "texts"), os.path.join(tmp_out, "out")).collect()}
     assert got == {"le": 2, "chat\r": 1, "": 3, "chat": 1, "chat\tnoir": 1}
+
+
+def test_state_sales_export_is_one_csv_file(spark, tmp_out):
+    from comptoir.plans.orders import order_state_sales_export
+    from tests.helpers import sf_folder
+
+    target = os.path.join(tmp_out, "state")
+    rows = order_state_sales_export(spark, sf_folder("sf0.001"), target)
+    files = _files(target, ".csv")
+    assert len(files) == 1
+    assert open(files[0]).readline().strip() == "orderlineid,zipcode,state,PRODUCTGROUPNAME,ventes_par_departement"
+    assert rows.count() == sum(1 for _ in open(files[0])) - 1
+    parallel = order_state_sales_export(spark, sf_folder("sf0.001"), os.path.join(tmp_out, "p"), single_file=False)
+    assert parallel.count() == rows.count()
