@@ -211,3 +211,22 @@ def capitalised_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per line, its tokens with only the first character upper-cased."""
     return _text_lines(spark, folder).select(
         "file_path", "line_no", F.transform(tokenize("value"), capitalise_first).alias("capitalised"))
+
+
+def repeated_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line texts that occur on more than one line, with how many lines and files hold them.
+
+    Repeated lines count again in every word count; this shows which texts
+    repeat and how widely.  Blank lines are included (they hold no words but
+    an empty line is one empty token).
+    """
+    lines = _text_lines(spark, folder)
+    return (lines.groupBy("value").agg(F.count(F.lit(1)).alias("lines"),
+                                       F.countDistinct("file_path").alias("files"))
+            .where(F.col("lines") > 1))
+
+
+REPEATED_TEXT_LINES_SQL = """
+SELECT value, count(*) AS lines, count(DISTINCT file_path) AS files
+FROM text_lines GROUP BY value HAVING count(*) > 1
+"""

@@ -55,6 +55,8 @@ CASES = {
     "order_header_corrections": (orders.order_header_corrections, orders.ORDER_HEADER_CORRECTIONS_SQL),
     "country_spelling_variants": (invoices.country_spelling_variants, invoices.COUNTRY_SPELLING_VARIANTS_SQL),
     "short_postcodes": (addresses.short_postcodes, addresses.SHORT_POSTCODES_SQL),
+    "phone_number_shapes": (phones.phone_number_shapes, phones.PHONE_NUMBER_SHAPES_SQL),
+    "repeated_text_lines": (text.repeated_text_lines, text.REPEATED_TEXT_LINES_SQL),
 }
 
 
