@@ -1,10 +1,11 @@
 """Order analytics: line/header/product joins, sales totals, reconciliation and buckets.
 
 Order lines and headers are both large; they meet in one shuffle on
-``orderid``.  Sales totals are partially aggregated before their shuffle.
-The per-state total placed on every line is computed as a grouped total
-joined back (see :func:`comptoir.operators.aggregates.attach_group_total`)
-instead of a window, because one state holds about a quarter of the rows.
+``orderid``.  Sales totals keyed by header columns sum the lines per order
+first (:func:`header_rollup`), so that shuffle carries about one row per
+order.  The per-state total placed on every line is a grouped total joined
+back (:func:`state_sales_rows`) instead of a window, because one state holds
+about a quarter of the rows.
 """
 
 from __future__ import annotations
