@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 # Plain text files: one line per row.
 TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-from comptoir.streaming.running_totals import start_partial_totals
+from comptoir.streaming.running_totals import current_partials, start_partial_totals
 from comptoir.operators.tokens import explode_tokens, word_counts
 from comptoir.operators.windows import tumbling_bucket
 
@@ -106,7 +106,7 @@ def start_daily_revenue(spark: SparkSession, source: str, log_path: str, checkpo
 
 def read_daily_revenue(spark: SparkSession, log_path: str) -> DataFrame:
     """Current lines, distinct invoices and revenue per invoice day."""
-    return spark.read.parquet(log_path).groupBy("InvoiceDate").agg(
+    return current_partials(spark, log_path).groupBy("InvoiceDate").agg(
         F.sum("lines").alias("lines"),
         F.countDistinct("InvoiceNo").alias("invoices"),
         F.sum("revenue").cast("double").alias("revenue"))
@@ -150,7 +150,7 @@ def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, prod
 
 
 def read_state_sales(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).groupBy("state").agg(
+    return current_partials(spark, log_path).groupBy("state").agg(
         F.sum("ventes_par_departement").cast("double").alias("ventes_par_departement"))
 
 
@@ -170,7 +170,7 @@ def start_window_counts(spark: SparkSession, source: str, log_path: str, checkpo
 
 
 def read_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).groupBy("window_start", "window_end") \
+    return current_partials(spark, log_path).groupBy("window_start", "window_end") \
         .agg(F.sum("orders").alias("orders"))
 
 
@@ -194,7 +194,7 @@ def start_word_counts(spark: SparkSession, source: str, log_path: str, checkpoin
 
 
 def read_word_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).groupBy("word").agg(F.sum("count").alias("count"))
+    return current_partials(spark, log_path).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 # ------------------------------------------------------ address export

@@ -2,7 +2,8 @@
 
 Each micro-batch is aggregated on its own (``foreachBatch``) and its partial
 totals are written under ``batch_id=<n>``.  The current totals are the sum of
-all partials, read with one hash aggregation.  Nothing is kept in streaming
+all partials, read with one hash aggregation; :func:`compact_partials`
+folds the batches so far into a snapshot so reads stay short.  Nothing is kept in streaming
 state, so late rows of any age still count and state never grows with the
 number of keys.  A batch replayed after a failure reads the same files
 (offsets are logged before a batch runs) and overwrites its own partition,
@@ -12,12 +13,14 @@ continue where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from comptoir.config import shared_dir
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -46,3 +49,60 @@ def start_partial_totals(stream: DataFrame, aggregate: Callable[[DataFrame], Dat
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def _snapshot_id(through_batch: int) -> int:
+    # Snapshots live in the log under negative batch ids: -(B + 1) holds the
+    # totals of every batch up to B (B = 0 stays distinct from batch 0).
+    return -(through_batch + 1)
+
+
+def latest_snapshot(spark: SparkSession, log_path: str) -> int | None:
+    """The last batch covered by the newest snapshot of the log, or None."""
+    log = spark.read.parquet(log_path)
+    lowest = log.where(F.col(BATCH_COLUMN) < 0).agg(F.min(BATCH_COLUMN)).first()[0]
+    return None if lowest is None else -lowest - 1
+
+
+def current_partials(spark: SparkSession, log_path: str) -> DataFrame:
+    """The partial totals that make up the current totals, without ``batch_id``.
+
+    The newest snapshot plus the batches written after it; both are
+    partition filters, so older batches and snapshots are not read.
+    """
+    log = spark.read.parquet(log_path)
+    through = latest_snapshot(spark, log_path)
+    if through is not None:
+        log = log.where((F.col(BATCH_COLUMN) == _snapshot_id(through)) | (F.col(BATCH_COLUMN) > through))
+    return log.drop(BATCH_COLUMN)
+
+
+def compact_partials(spark: SparkSession, log_path: str, keys: Sequence[str],
+                     values: Sequence[str]) -> int | None:
+    """Sum the current partials per ``keys`` into a snapshot covering the latest batch.
+
+    Readers then read the snapshot and later batches only.  Nothing is
+    deleted: superseded batches stay in the log and are simply no longer
+    read.  Safe to run while the stream writes new batches (they go to other
+    partitions) and to repeat (the snapshot partition is replaced).  Returns
+    the last batch covered, or None for an empty log.
+    """
+    log = spark.read.parquet(log_path)
+    through = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None or through < 0:
+        return latest_snapshot(spark, log_path)
+    previous = latest_snapshot(spark, log_path)
+    batch = F.col(BATCH_COLUMN)
+    if previous is None:
+        covered = (batch >= 0) & (batch <= through)
+    else:
+        covered = (batch == _snapshot_id(previous)) | ((batch > previous) & (batch <= through))
+    # The snapshot is written into the folder it is read from, so its rows
+    # are materialised in the checkpoint folder first.
+    shared_dir(spark)
+    snapshot = (log.where(covered).groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+                .withColumn(BATCH_COLUMN, F.lit(_snapshot_id(through)).cast("bigint"))
+                .checkpoint(eager=True))
+    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(log_path))
+    return through

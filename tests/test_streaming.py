@@ -148,3 +148,29 @@ def test_state_sales_with_prepared_headers(spark, tmp_out):
     got = {r.state: r.ventes_par_departement for r in jobs.read_state_sales(spark, log).collect()}
     # Order 1 has two header rows, so its line counts twice; unknown products and orders drop out.
     assert got == {"NY": 5.0, None: None, "CA": 0.5}
+
+
+def test_compaction_keeps_totals_and_later_batches(spark, tmp_out):
+    from comptoir.streaming.running_totals import compact_partials, current_partials, latest_snapshot
+
+    src, log, ck = (os.path.join(tmp_out, d) for d in ("in", "log", "ck"))
+
+    def arrive(lines):
+        spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], TEXT_LINE_SCHEMA) \
+            .write.mode("append").parquet(src)
+        run_available(jobs.start_word_counts(spark, src, log, ck, fmt="parquet"))
+
+    def counts():
+        return {r.word: r["count"] for r in jobs.read_word_counts(spark, log).collect()}
+
+    arrive(["a b", "a"])
+    arrive(["b c"])
+    before = counts()
+    through = compact_partials(spark, log, ["word"], ["count"])
+    assert latest_snapshot(spark, log) == through and counts() == before
+    assert compact_partials(spark, log, ["word"], ["count"]) == through and counts() == before
+    arrive(["a", ""])
+    assert counts() == {"a": 3, "b": 2, "c": 1, "": 1}
+    compact_partials(spark, log, ["word"], ["count"])
+    assert counts() == {"a": 3, "b": 2, "c": 1, "": 1}
+    assert current_partials(spark, log).count() == 4
