@@ -34,8 +34,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def _context(spark: SparkSession):
+    # Sessions connected to a remote server (Spark Connect) have no context.
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,16 +57,17 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         parent, last = current.rstrip("/").rsplit("/", 1)
         return parent if _is_uuid(last) else current.rstrip("/")
-    if not _is_local(spark):
+    if context is None or not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ABFS, ...) visible to every executor")
     folder = tempfile.mkdtemp(prefix="comptoir-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
