@@ -457,17 +457,19 @@ def approx_invoice_amount_quantiles(spark: SparkSession, folder: str,
 
 # ------------------------------------------------------------------ landing
 
-def land_invoice_files(spark: SparkSession, landing: str, table: str, multi_line: bool = False) -> DataFrame:
+def land_invoice_files(spark: SparkSession, landing: str, table: str, multi_line: bool = False,
+                       mode: str = "errorifexists") -> DataFrame:
     """Land daily invoice CSV files as one typed Parquet table and return it.
 
     Files are read with the fixed schema (header skipped, bad fields NULL,
     rows kept), each row records its source file, and the table is written
-    in parallel, replacing ``table``.  Files are split across tasks unless
-    ``multi_line`` allows quoted line breaks in values.
+    in parallel (``mode="overwrite"`` replaces an existing ``table``).  Files
+    are split across tasks unless ``multi_line`` allows quoted line breaks in
+    values.
     """
     from comptoir.sources.files import read_invoice_landing
 
-    read_invoice_landing(spark, landing, multi_line=multi_line).write.mode("overwrite").parquet(table)
+    read_invoice_landing(spark, landing, multi_line=multi_line).write.mode(mode).parquet(table)
     return spark.read.schema(INVOICE_SCHEMA).parquet(table)
 
 

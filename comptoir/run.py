@@ -5,8 +5,9 @@
 
 ``REPORT`` is ``<module>.<report>`` of ``comptoir.plans`` (for example
 ``invoices.daily_invoice_revenue``); ``FOLDER`` holds the landed tables as
-``<table>.parquet``.  The result is written to ``OUTPUT`` (replacing it) in
-parallel; ``--show N`` prints N rows instead.
+``<table>.parquet``.  The result is written to ``OUTPUT`` in parallel (an
+existing OUTPUT is an error unless ``--replace`` is given); ``--show N``
+prints N rows instead.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    parser.add_argument("--replace", action="store_true", help="replace OUTPUT if it exists")
     args = parser.parse_args(argv)
     if not args.output and not args.show:
         parser.error("give an OUTPUT folder or --show N")
@@ -57,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.show:
         result.show(args.show, truncate=False)
     else:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.output)

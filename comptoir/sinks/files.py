@@ -1,6 +1,8 @@
 """File writers.
 
-Writes are parallel by default: one file per task.  The single-file option
+Writes are parallel by default: one file per task.  Generic writers fail
+if the target exists unless the caller passes ``mode="overwrite"``; only
+jobs whose purpose is to replace their target do so.  The single-file option
 funnels only the final write through one task (``repartition(1)`` keeps the
 upstream work parallel, unlike ``coalesce(1)``), so it is meant for reports,
 not bulk data.
@@ -25,14 +27,14 @@ def csv_write_options(sep: str = ",", header: bool = True) -> dict:
             "escapeQuotes": "true"}
 
 
-def sink_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
+def sink_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
              single_file: bool = False) -> None:
-    """Write a CSV dataset with a header, replacing the target by default."""
+    """Write a CSV dataset with a header (``mode="overwrite"`` replaces the target)."""
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**csv_write_options(sep)).csv(path)
 
 
-def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite",
+def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists",
                      options: Mapping[str, str] | None = None) -> None:
     """Write ``df`` as one part file of ``fmt``; only the final write runs in one task."""
     opts = dict(csv_write_options()) if fmt == "csv" else {}
@@ -93,15 +95,15 @@ def read_text_pairs(spark: SparkSession, path: str, key: str = "word", count: st
                         F.regexp_extract("value", pattern, 2).cast("bigint").alias(count))
 
 
-def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Typed columnar copy, replacing the target by default."""
+def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Typed columnar copy (``mode="overwrite"`` replaces the target)."""
     df.write.mode(mode).parquet(path)
 
 
 def sink_orc(df: DataFrame, path: str, bloom_filter_columns: Sequence[str] = (),
              dictionary_key_threshold: float | None = None,
              direct_encoding_columns: Sequence[str] = (), bloom_filter_fpp: float | None = None,
-             mode: str = "overwrite") -> None:
+             mode: str = "errorifexists") -> None:
     """ORC dataset with bloom filters, a dictionary threshold (0 to 1) and direct-encoded columns."""
     opts: dict[str, str] = {}
     if bloom_filter_columns:
@@ -118,7 +120,7 @@ def sink_orc(df: DataFrame, path: str, bloom_filter_columns: Sequence[str] = (),
 
 
 def publish_dataset(spark: SparkSession, src: str, dest: str, fmt: str = "parquet",
-                    schema: T.StructType | None = None, mode: str = "overwrite",
+                    schema: T.StructType | None = None, mode: str = "errorifexists",
                     options: Mapping[str, str] | None = None) -> None:
     """Copy a dataset from a staging folder to the lake, row by row, in parallel.
 

@@ -70,7 +70,9 @@ def test_csv_round_trip_keeps_spaces_and_empty_strings(spark, tmp_out):
     assert len(_files(target, ".csv")) == 1
     back = read_csv_back(spark, target, schema, sep=";")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    sink_csv(df.limit(1), target, sep=";")
+    with pytest.raises(Exception):
+        sink_csv(df.limit(1), target, sep=";")
+    sink_csv(df.limit(1), target, sep=";", mode="overwrite")
     assert read_csv_back(spark, target, schema, sep=";").count() == 1
 
 
