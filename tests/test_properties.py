@@ -82,3 +82,45 @@ def test_file_inventory_sizes_match_the_file_system(spark, tmp_out):
             if not n.startswith((".", "_")):
                 on_disk[os.path.join(root, n)] = os.path.getsize(os.path.join(root, n))
     assert listed == on_disk
+
+
+@FAST
+@given(st.lists(st.tuples(st.integers(1, 6), st.one_of(st.none(), st.sampled_from(["NY", "CA", "ny"]))),
+                min_size=1, max_size=15),
+       st.lists(st.tuples(st.integers(1, 8), st.sampled_from([7, 8, 9]), st.one_of(st.none(), st.integers(0, 5)),
+                          st.one_of(st.none(), st.sampled_from([1.25, 0.5, 19.99, 3.0]))),
+                min_size=1, max_size=40))
+def test_header_rollup_matches_join_then_group(spark, header_rows, line_rows):
+    from decimal import Decimal
+
+    from comptoir.plans.orders import header_rollup, state_sales_rows
+    from comptoir.schemas import ORDER_HEADER_SCHEMA, ORDER_LINE_SCHEMA, PRODUCT_SCHEMA
+
+    headers = spark.createDataFrame(
+        [(oid, 1, oid % 3, None, None, state, None, None, 1.0, 1, 1) for oid, state in header_rows],
+        ORDER_HEADER_SCHEMA)
+    lines = spark.createDataFrame(
+        [(i, oid, pid, None, None, None, units, price) for i, (oid, pid, units, price) in enumerate(line_rows)],
+        ORDER_LINE_SCHEMA)
+    products = spark.createDataFrame([(7, "a", "AA", "g1", "Y", 1), (8, "b", "BB", "g2", "N", 2)], PRODUCT_SCHEMA)
+
+    want = {}
+    for oid, state in header_rows:
+        for _, (loid, pid, units, price) in enumerate(line_rows):
+            if loid != oid or pid not in (7, 8):
+                continue
+            entry = want.setdefault(state, [None, 0])
+            entry[1] += 1
+            if units is not None and price is not None:
+                amount = Decimal(str(round(units * price, 3)))
+                entry[0] = amount if entry[0] is None else entry[0] + amount
+    got = {r.state: (None if r.sales is None else Decimal(str(r.sales)), r.lines)
+           for r in header_rollup(lines, headers, products, ["state"], lines_out="lines").collect()}
+    assert got == {k: (v[0], v[1]) for k, v in want.items()}
+    rows = state_sales_rows(lines, headers, products).collect()
+    assert len(rows) == sum(v[1] for v in want.values())
+    for r in rows:
+        total = want[r.state][0]
+        assert (r.ventes_par_departement is None) == (total is None)
+        if total is not None:
+            assert Decimal(str(r.ventes_par_departement)) == total
