@@ -55,9 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder; a cluster session without it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
     if configured:
+        if context is not None and not context.getCheckpointDir():
+            # Set as a runtime setting only: register it so checkpoint() works.
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    context = _context(spark)
     current = context.getCheckpointDir() if context is not None else None
     if current:
         parent, last = current.rstrip("/").rsplit("/", 1)
