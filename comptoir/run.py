@@ -39,6 +39,7 @@ def available_reports() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the report and write or show its result."""
     reports = available_reports()
     parser = argparse.ArgumentParser(description="Run one report over a folder of landed tables.")
     parser.add_argument("report", choices=sorted(reports), metavar="REPORT")

@@ -150,6 +150,7 @@ def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, prod
 
 
 def read_state_sales(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current exact sales per header state (NULL states form one group)."""
     return current_partials(spark, log_path).groupBy("state").agg(
         F.sum("ventes_par_departement").cast("double").alias("ventes_par_departement"))
 
@@ -170,6 +171,7 @@ def start_window_counts(spark: SparkSession, source: str, log_path: str, checkpo
 
 
 def read_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current order count per event-time window."""
     return current_partials(spark, log_path).groupBy("window_start", "window_end") \
         .agg(F.sum("orders").alias("orders"))
 
@@ -194,6 +196,7 @@ def start_word_counts(spark: SparkSession, source: str, log_path: str, checkpoin
 
 
 def read_word_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current occurrences of every token."""
     return current_partials(spark, log_path).groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -222,4 +225,5 @@ def start_address_export(spark: SparkSession, source: str, path: str, checkpoint
 
 
 def read_address_export(spark: SparkSession, path: str) -> DataFrame:
+    """The exported addresses (committed files only), ten columns."""
     return read_csv_by_key(spark, path, ADDRESS_EXPORT_SCHEMA, sep=";")

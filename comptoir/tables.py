@@ -8,6 +8,7 @@ from comptoir.schemas import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder`` (``<folder>/<name>.parquet``)."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
