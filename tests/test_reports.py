@@ -1,17 +1,23 @@
 """Reports without a fixed reference statement: bounds, orders and properties."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from comptoir.plans import invoices, orders, text
-from tests.helpers import compare, duck, rows_of_duck, rows_of_spark, sf_folder
+from tests.helpers import compare, data_root, duck, rows_of_duck, rows_of_spark, sf_folder
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return sf_folder("sf0.01")
+def _datasets():
+    # The small copy with NULLs, repeated rows and repeated keys, when present.
+    return ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(data_root(), "odd")) else [])
+
+
+@pytest.fixture(scope="module", params=_datasets())
+def folder(request):
+    return sf_folder(request.param)
 
 
 @pytest.fixture(scope="module")
