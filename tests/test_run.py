@@ -19,3 +19,16 @@ def test_run_writes_a_report(spark, tmp_out):
     out = os.path.join(tmp_out, "city")
     main(["orders.city_sales_totals", sf_folder("sf0.001"), out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_run_keeps_an_existing_output_unless_asked(spark, tmp_out):
+    import pytest
+
+    from tests.helpers import sf_folder
+
+    out = os.path.join(tmp_out, "mix")
+    main(["orders.payment_type_mix", sf_folder("sf0.001"), out])
+    with pytest.raises(Exception):
+        main(["orders.payment_type_mix", sf_folder("sf0.001"), out])
+    main(["orders.payment_type_mix", sf_folder("sf0.001"), out, "--replace", "--format", "csv"])
+    assert spark.read.option("header", "true").csv(out).count() > 0
