@@ -41,9 +41,11 @@ _BOUNDS = np.arange(_PARTS, dtype=np.uint64) << np.uint64(56)
 _STAND_IN = np.argsort(np.random.default_rng(7).random((_PARTS, _PARTS)), axis=1)
 _PAIRS = np.array([(start + i, start + j) for start in range(0, _SIGNING, _GROUP)
                    for i, j in combinations(range(_GROUP), _CHOSEN)])
-#: Of one bit for each part, two sets of similarity 0.75 differ in 32 on average, with a deviation of 5 to 9.
-MOST_DIFFERENT_BITS = 80
-BITS = [f"bits{i}" for i in range(_PARTS // 64)]
+#: Two bits for each part tell whether it differs.  Sets of similarity 0.75 differ in 48 parts on average; as many more as
+#: are allowed here are over 5.5 standard deviations.  The deviation is larger for small sets, so that they get an allowance.
+MOST_DIFFERENT_PARTS, SMALL_SETS = 84, 300
+LOW_BITS, HIGH_BITS = ([f"{kind}_bits{i}" for i in range(_PARTS // 64)] for kind in ("low", "high"))
+BITS = LOW_BITS + HIGH_BITS
 #: Size of the bitmap that tells which documents have candidates, in bits.
 BITMAP_BITS = 1 << 23
 
@@ -67,8 +69,14 @@ def _places(shingles: np.ndarray) -> np.ndarray:
     return shingles[at[source]]
 
 
+def part_bits(places: np.ndarray) -> np.ndarray:
+    """Two bits of each part, as eight numbers."""
+    mixed = mix(places)
+    return np.packbits([mixed & np.uint64(1), mixed >> np.uint64(1) & np.uint64(1)]).view(np.int64)
+
+
 def shingle_sketches(documents: DataFrame) -> DataFrame:
-    """One row per document: n_shingles, a digest of its set, the places that sign and one bit per part."""
+    """One row per document: n_shingles, a digest of its set, the places that sign and two bits per part."""
 
     def make():
         def step(part):
@@ -85,7 +93,7 @@ def shingle_sketches(documents: DataFrame) -> DataFrame:
                 places = _places(shingles)
                 contents.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 signing.append(places[:_SIGNING].tobytes())
-                bits.append(np.packbits((mix(places) & np.uint64(1)).astype(bool)).view(np.int64))
+                bits.append(part_bits(places))
             columns = np.array(bits).T
             return {"doc_id": part.column("doc_id"), "n_shingles": sizes, "content": contents, "signing": signing,
                     **{name: pa.array(column) for name, column in zip(BITS, columns)}}
@@ -166,11 +174,12 @@ def _verified(pairs: DataFrame, documents: DataFrame, path: str) -> DataFrame:
 
 
 def _alike(one: str, other: str):
-    """Whether sizes and bits of two sets allow the similarity asked for."""
+    """Whether the sizes and bits of two sets allow the similarity asked for."""
     size_a, size_b = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
-    differing = sum(F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))) for name in BITS)
+    low, high = ([F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in names] for names in (LOW_BITS, HIGH_BITS))
+    differing = sum(F.bit_count(a.bitwiseOR(b)) for a, b in zip(low, high))
     return ((100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
-            & (differing <= MOST_DIFFERENT_BITS))
+            & (differing <= MOST_DIFFERENT_PARTS + SMALL_SETS / F.least(size_a, size_b)))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
