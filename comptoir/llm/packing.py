@@ -29,14 +29,16 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Encode every document, end it with ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
-    A null or empty text is the end id alone.  Returns doc_id, piece (from 0),
+    ``tokenizer`` is the path of a byte-level one that lower-cases.  A null or
+    empty text is the end id alone.  Returns doc_id, piece (from 0),
     start and length in ids, and the CRC-32 of the ids as little-endian
     unsigned 32-bit numbers.
     """
 
     def make():
         encoder = tokens.load(tokenizer)
-        ids_of = tokens.Pieces(lambda text: np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+        encode = tokens.lower_case_ids(encoder)
+        ids_of = tokens.Pieces(lambda piece: np.array(encode(piece), "<u4").tobytes())
         end = np.array([end_id], "<u4").tobytes()
 
         def step(part):

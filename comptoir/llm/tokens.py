@@ -9,10 +9,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
 
 #: Entries a cache of pieces holds before it starts anew.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 #: A Latin word and the ASCII punctuation after it, which are always split from each other.
+_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _WORD_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\\[-`{-~]+)")
 
 
@@ -27,6 +29,26 @@ def load(path: str):
     return Tokenizer.from_file(path)
 
 
+def lower_case_ids(encoder) -> Callable[[str], list[int]]:
+    """Ids of a piece, for a byte-level tokenizer that lower-cases.
+
+    A Latin word is one unit to such a tokenizer, so its merges are applied at
+    once, without the steps that look for units; other pieces take all steps.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+    shown = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x250)}
+
+    def ids(piece: str) -> list[int]:
+        word = piece.lower()
+        if _WORD.fullmatch(word):
+            return [token.id for token in encoder.model.tokenize(word.translate(shown))]
+        return encoder.encode(piece, add_special_tokens=False).ids
+
+    return ids
+
+
 def file_digest(path: str) -> str:
     with open(path, "rb") as file:
         return hashlib.sha256(file.read()).hexdigest()
