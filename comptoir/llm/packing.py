@@ -81,7 +81,7 @@ def bins_needed(lengths: np.ndarray, capacity: int) -> int:
     """
     ordered = np.sort(lengths)
     sums = np.concatenate([[0], np.cumsum(ordered)])
-    thresholds = np.concatenate([[0], np.unique(ordered[ordered <= capacity // 2])])
+    thresholds = np.unique([0, capacity // 2, *ordered[ordered <= capacity // 2]])
     whole = np.searchsorted(ordered, capacity - thresholds, "right")
     small = np.searchsorted(ordered, thresholds, "left")
     shares = sums[whole] - sums[np.minimum(small, whole)]
