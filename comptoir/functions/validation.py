@@ -16,8 +16,9 @@ def valid_phone(c: Column | str, pattern: str = PHONE_PATTERN) -> Column:
     return control_trim(_col(c)).rlike(pattern)
 
 
-# Text that can be a whole number in int range: optional sign, 1 to 10 digits.
-_INT_TEXT = r"^[+-]?[0-9]{1,10}\z"
+# Text that can be a whole number in int range: optional sign, any
+# leading zeros, then at most 10 digits.
+_INT_TEXT = r"^[+-]?0*[0-9]{1,10}\z"
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -168,7 +168,7 @@ def _parse_as(name: str, dtype, source: str) -> Column:
     return F.col(name).try_cast(dtype).alias(name)
 
 
-def read_invoice_files_as_text(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
+def read_invoice_files_as_text(spark: SparkSession, paths, multi_line: bool = True) -> DataFrame:
     """Daily invoice files (a folder, glob or list) with every column as text, plus ``source_file``.
 
     All files are listed and scanned as one table (the union of the files by
@@ -402,11 +402,12 @@ FROM invoice_lines GROUP BY CustomerID
 def union_counts(union: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Rows per file and in the whole union, on every file's row.
 
-    Per-file counts combine map-side; the union total is summed over the
-    per-file counts, whose number is bounded by the number of files.
+    Both counts combine map-side; the union total is one row, put on every
+    file's row as a scalar subquery.
     """
     per_file = union.groupBy(file_column).agg(F.count(F.lit(1)).alias("file_rows"))
-    return per_file.withColumn("union_rows", F.sum("file_rows").over(Window.partitionBy()))
+    total = union.agg(F.count(F.lit(1)).alias("union_rows"))
+    return per_file.withColumn("union_rows", total.scalar())
 
 
 def invoice_file_union_counts(spark: SparkSession, paths) -> DataFrame:
@@ -457,7 +458,7 @@ def approx_invoice_amount_quantiles(spark: SparkSession, folder: str,
 
 # ------------------------------------------------------------------ landing
 
-def land_invoice_files(spark: SparkSession, landing: str, table: str, multi_line: bool = False,
+def land_invoice_files(spark: SparkSession, landing: str, table: str, multi_line: bool = True,
                        mode: str = "errorifexists") -> DataFrame:
     """Land daily invoice CSV files as one typed Parquet table and return it.
 
@@ -493,9 +494,9 @@ def country_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     inv = read_table(spark, folder, "invoice_lines").where(F.col("Country").isNotNull())
     counts = (inv.groupBy("Country").agg(F.count(F.lit(1)).alias("lines"))
               .withColumn("country_key", F.lower(F.trim("Country"))))
-    spellings = counts.groupBy("country_key").agg(F.count(F.lit(1)).alias("spellings"))
-    return (counts.join(spellings.where(F.col("spellings") > 1), "country_key")
-            .select("country_key", "Country", "lines"))
+    # The spellings of one country are few, so a row can hold them; the lines are read once.
+    spellings = counts.groupBy("country_key").agg(F.collect_list(F.struct("Country", "lines")).alias("found"))
+    return spellings.where(F.size("found") > 1).select("country_key", F.inline("found"))
 
 
 COUNTRY_SPELLING_VARIANTS_SQL = """

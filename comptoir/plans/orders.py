@@ -10,19 +10,21 @@ about a quarter of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comptoir.config import run_dir
 from comptoir.functions.amounts import exact_sum, line_amount
-from comptoir.operators.aggregates import (
-    MAX_BROADCAST_GROUPS, attach_group_total, distinct_key_count_at_most)
 from comptoir.operators.arrays import sorted_value_list
 from comptoir.operators.joins import (
     ORDER_LINE_COLUMNS, join_lines_orders, join_order_details, rows_without_match)
 from comptoir.operators.windows import tumbling_bucket
 from comptoir.sinks.files import read_csv_back, sink_csv
+from comptoir.schemas import ORDER_HEADER_SCHEMA, ORDER_LINE_SCHEMA, PRODUCT_SCHEMA
+from comptoir.sources.files import scan_tsv_typed
 from comptoir.tables import read_table
 
 STATE_SALES_COLUMNS = ["orderlineid", "zipcode", "state", "PRODUCTGROUPNAME", "ventes_par_departement"]
@@ -126,34 +128,16 @@ def header_rollup(lines: DataFrame, headers: DataFrame, products: DataFrame, key
 
 # --------------------------------------------------------------- state sales
 
-def state_sales_window(details: DataFrame, key_bound: DataFrame | None = None) -> DataFrame:
-    """Each joined line with the total sales of its state (NULL states form one group).
-
-    Not a running total: every line of a state carries the same value.
-    ``key_bound`` is a table holding every state value that can occur (the
-    order headers), used to prove the totals are small enough to broadcast.
-    """
-    with_total = attach_group_total(details, ["state"], sales_amount(), "ventes_par_departement",
-                                    scale=3, key_bound=key_bound)
-    return with_total.select(*STATE_SALES_COLUMNS)
-
-
-def state_sales_rows(lines: DataFrame, headers: DataFrame, products: DataFrame,
-                     max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+def state_sales_rows(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Each joined order line with its state's total sales.
 
-    Same rows as :func:`state_sales_window` over the joined details, but the
-    state totals come from per-order sales (:func:`header_rollup`), so the
-    totals branch shuffles one row per order rather than every line.  The
-    totals are broadcast back when the headers hold at most
-    ``max_broadcast_groups`` distinct states (a proven bound on the number of
-    totals), else joined by shuffle.
+    The state totals come from per-order sales (:func:`header_rollup`), so
+    their branch shuffles one row per order rather than every line.  Adaptive
+    execution picks the join with the totals from their real size.
     """
     details = join_order_details(lines, headers, products)
     totals = header_rollup(lines, headers, products, ["state"], sales="ventes_par_departement")
     totals = totals.withColumnRenamed("state", "__state")
-    if distinct_key_count_at_most(headers, ["state"], max_broadcast_groups):
-        totals = F.broadcast(totals)
     joined = details.join(totals, details["state"].eqNullSafe(totals["__state"]), "inner")
     return joined.select(*STATE_SALES_COLUMNS)
 
@@ -196,6 +180,35 @@ FROM order_lines l JOIN order_headers h ON l.orderid = h.orderid
 JOIN products p ON l.productid = p.PRODUCTID
 """
 
+# ------------------------------------------------------------------- landing
+
+ORDER_FILE_SCHEMAS = {"orders": ORDER_HEADER_SCHEMA, "orderline": ORDER_LINE_SCHEMA, "product": PRODUCT_SCHEMA}
+
+
+def land_order_files(spark: SparkSession, files: Mapping[str, Sequence[str]], tables: str) -> DataFrame:
+    """Land tab-separated order, order-line and product files as typed tables under ``tables``.
+
+    ``files`` lists the files of each table of ``ORDER_FILE_SCHEMAS``; no
+    others are read.  A field that doesn't parse becomes NULL.  Returns the
+    rows of the three tables, each with its name as ``dataset`` and NULL in
+    the columns of the others.
+    """
+    landed = []
+    for name, schema in ORDER_FILE_SCHEMAS.items():
+        scan_tsv_typed(spark, files[name], schema).write.parquet(f"{tables}/{name}")
+        rows = spark.read.schema(schema).parquet(f"{tables}/{name}")
+        landed.append(rows.select(F.lit(name).alias("dataset"), "*"))
+    orders, lines, products = landed
+    products = products.withColumnRenamed("PRODUCTID", "productid")
+    return orders.unionByName(lines, True).unionByName(products, True)
+
+
+LANDED_ORDER_FILES_SQL = """
+SELECT 'orders' AS dataset, * FROM order_headers
+UNION ALL BY NAME SELECT 'orderline' AS dataset, * FROM order_lines
+UNION ALL BY NAME SELECT 'product' AS dataset, * FROM products
+"""
+
 # ------------------------------------------------------------------- rollups
 
 def _details_with_amount(spark: SparkSession, folder: str) -> DataFrame:

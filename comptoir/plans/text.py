@@ -8,6 +8,8 @@ of all text costs one partial count per task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,15 +109,16 @@ FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100
 def approx_frequent_words(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
     """Words making up at least ``support`` of all tokens, with their counts.
 
-    Counts are exact (a partial-aggregated ``groupBy``), which is within any
-    error bound.  They are checkpointed once, so the token total and the
-    filter read the counts rather than tokenising the text twice.
+    One pass keeps a sketch of bounded size in each task and merges them, so
+    that the vocabulary is never shuffled.  The sketch tracks 100 words for
+    each one that can reach the support: counts are too high by a hundredth of
+    the support at most, and no frequent word is missed.
     """
-    shared_dir(spark)  # makes sure a checkpoint folder is registered
-    counts = count_words(_text_lines(spark, folder)).checkpoint(eager=True)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= F.lit(support * total)) \
-        .select("word", F.col("count").alias("approx_count"))
+    most = math.ceil(1 / support)
+    tokens = explode_tokens(_text_lines(spark, folder), "value")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {2 * most}, {100 * most})").alias("top"))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("count") >= F.lit(support) * F.col("total")).select(F.col("item").alias("word"), F.col("count").alias("approx_count")))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:

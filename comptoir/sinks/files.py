@@ -20,6 +20,11 @@ from pyspark.sql import types as T
 from comptoir.sources.files import csv_read_options
 
 
+# Files with quoted line breaks are read back by one task each, which bounds
+# the rows that parallel exports put in one.
+MAX_ROWS_PER_FILE = 1_000_000
+
+
 def csv_write_options(sep: str = ",", header: bool = True) -> dict:
     """Writer options that keep values as they are (spaces, empty strings)."""
     return {"sep": sep, "header": str(header).lower(),
@@ -31,7 +36,8 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexist
              single_file: bool = False) -> None:
     """Write a CSV dataset with a header (``mode="overwrite"`` replaces the target)."""
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**csv_write_options(sep)).csv(path)
+    (out.write.mode(mode).option("maxRecordsPerFile", 0 if single_file else MAX_ROWS_PER_FILE)
+     .options(**csv_write_options(sep)).csv(path))
 
 
 def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists",
@@ -66,7 +72,7 @@ def sink_csv_by_key(df: DataFrame, key: str, path: str, sep: str = ";",
     execution split a hot key over several files instead of one task.
     """
     keyed = keyed_for_export(df, key, partition_column)
-    (keyed.write.mode("overwrite")
+    (keyed.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .option("partitionOverwriteMode", "dynamic")
      .options(**csv_write_options(sep))
      .partitionBy(partition_column)
@@ -121,9 +127,14 @@ def sink_orc(df: DataFrame, path: str, bloom_filter_columns: Sequence[str] = (),
 
 def publish_dataset(spark: SparkSession, src: str, dest: str, fmt: str = "parquet",
                     schema: T.StructType | None = None, mode: str = "errorifexists",
-                    options: Mapping[str, str] | None = None) -> None:
+                    options: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()) -> None:
     """Copy a dataset from a staging folder to the lake, row by row, in parallel.
 
+    ``partition_by`` names the columns whose ``<name>=<value>`` folders the
+    copy keeps; declare them as text in ``schema``, or codes lose leading
+    zeros.  With ``mode="overwrite"`` only folders in the staged data are
+    replaced.
+
     Rows are re-read and re-written (not bytes), so the copy can change
     format and is committed atomically by the output committer.
     """
@@ -133,6 +144,8 @@ def publish_dataset(spark: SparkSession, src: str, dest: str, fmt: str = "parque
     if options:
         reader = reader.options(**options)
     writer = reader.load(src).write.mode(mode).format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     if options:
         writer = writer.options(**options)
     writer.save(dest)

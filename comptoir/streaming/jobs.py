@@ -42,7 +42,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # ------------------------------------------------------------ invoice landing
 
 def invoice_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 8,
-                           sep: str = ",", multi_line: bool = False) -> DataFrame:
+                           sep: str = ",", multi_line: bool = True) -> DataFrame:
     """Daily invoice CSV files as they arrive, with the fixed schema and their source file.
 
     A landing folder laid out as ``source_file=<name>/`` directories keeps the
@@ -211,12 +211,12 @@ def start_address_export(spark: SparkSession, source: str, path: str, checkpoint
     makes every batch land exactly once.
     """
     stream = file_stream(spark, source, ADDRESS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    # One shuffle per (bounded) micro-batch gathers each department into one
-    # task, so a batch adds about one file per department instead of one per
-    # department and task.
+    # One shuffle per (bounded) micro-batch gathers each department into a few
+    # tasks, so a batch adds few files per department and no task gets all of
+    # a large one.
     labelled = (label_addresses(stream).where(F.col("code_departement").isNotNull())
                 .withColumn(partition_column, F.col("code_departement"))
-                .repartition(partition_column))
+                .repartition(partition_column, F.pmod(F.xxhash64("id_bano"), F.lit(4))))
     writer = (labelled.writeStream.format("csv").outputMode("append")
               .options(**csv_write_options(";"))
               .option("checkpointLocation", checkpoint).option("path", path)

@@ -78,8 +78,11 @@ def current_partials(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def compact_partials(spark: SparkSession, log_path: str, keys: Sequence[str],
-                     values: Sequence[str]) -> int | None:
-    """Sum the current partials per ``keys`` into a snapshot covering the latest batch.
+                     values: Sequence[str], checkpoint: str | None = None) -> int | None:
+    """Sum the current partials per ``keys`` into a snapshot covering the latest complete batch.
+
+    ``checkpoint`` is that of the stream; only batches committed there are
+    covered.  It may be left out if the stream isn't running and stopped well.
 
     Readers then read the snapshot and later batches only.  Nothing is
     deleted: superseded batches stay in the log and are simply no longer
@@ -89,6 +92,10 @@ def compact_partials(spark: SparkSession, log_path: str, keys: Sequence[str],
     """
     log = spark.read.parquet(log_path)
     through = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if checkpoint is not None and through is not None:
+        commits = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*").load(f"{checkpoint}/commits")
+        committed = commits.agg(F.max(F.regexp_extract("path", "([0-9]+)$", 1).cast("bigint"))).first()[0]
+        through = -1 if committed is None else min(through, committed)
     if through is None or through < 0:
         return latest_snapshot(spark, log_path)
     previous = latest_snapshot(spark, log_path)

@@ -3,7 +3,6 @@
 import pytest
 
 from comptoir.plans import addresses, invoices, orders, text
-from comptoir.operators.aggregates import attach_group_total
 from tests.helpers import sf_folder
 
 
@@ -16,31 +15,20 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_state_totals_are_broadcast_not_windowed(spark, folder):
-    p = plan(orders.state_sales(spark, folder))
-    assert "Window" not in p
-    assert "BroadcastHashJoin" in p
-
-
-def test_group_total_falls_back_to_a_shuffle_join(spark):
-    from pyspark.sql import functions as F
-    df = spark.range(100).select((F.col("id") % 10).alias("k"), F.col("id").cast("double").alias("v"))
+def test_state_totals_leave_the_join_to_spark(spark, folder):
+    df = orders.state_sales(spark, folder)
+    p = plan(df)
+    assert "Window" not in p and p.count("order_headers.parquet") <= 2
+    assert "ResolvedHint" not in df._jdf.queryExecution().analyzed().toString()
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    saved = {k: spark.conf.get(k, None) for k in keys}
+    expected = sorted(map(str, df.collect()))
     try:
-        for k in keys:
-            spark.conf.set(k, "-1")
-        out = attach_group_total(df, ["k"], F.col("v"), "t", 2, max_broadcast_groups=5)
-        p = plan(out)
-        assert "Window" not in p and "BroadcastExchange" not in p
-        assert "SortMergeJoin" in p
-        assert out.count() == 100
+        for key in keys:
+            spark.conf.set(key, "-1")
+        assert sorted(map(str, orders.state_sales(spark, folder).collect())) == expected
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        for key in keys:
+            spark.conf.unset(key)
 
 
 def test_returns_filter_reaches_the_scan(spark, folder):
