@@ -6,7 +6,8 @@ Parts come in groups of four; each two parts of a group, together with a band
 of set sizes, make one signature.  Two sets of similarity 0.75 whose sizes lie in
 the same or neighbouring bands agree on two parts of at least one of the eight
 groups but for about one case in 10^10.  Documents that share a signature are
-candidates, and the whole sets decide.
+candidates.  Short bit strings rule out most near misses: two sets can't differ
+in fewer shingles than in parity bits.  The whole sets decide the rest.
 
 Candidates aren't spelled out as all pairs.  Equal sets are one candidate.  In
 each group of candidates all are first compared with its earliest document; a
@@ -45,7 +46,10 @@ _PAIRS = np.array([(start + i, start + j) for start in range(0, _SIGNING, _GROUP
 #: are allowed here are over 5.5 standard deviations.  The deviation is larger for small sets, so that they get an allowance.
 MOST_DIFFERENT_PARTS, SMALL_SETS = 84, 300
 LOW_BITS, HIGH_BITS = ([f"{kind}_bits{i}" for i in range(_PARTS // 64)] for kind in ("low", "high"))
-BITS = LOW_BITS + HIGH_BITS
+#: For each of so many classes of shingles, whether a set holds an odd number of them.
+PARITIES = 1024
+PARITY_BITS = [f"parity_bits{i}" for i in range(PARITIES // 64)]
+BITS = LOW_BITS + HIGH_BITS + PARITY_BITS
 #: Size of the bitmap that tells which documents have candidates, in bits.
 BITMAP_BITS = 1 << 23
 
@@ -75,8 +79,14 @@ def part_bits(places: np.ndarray) -> np.ndarray:
     return np.packbits([mixed & np.uint64(1), mixed >> np.uint64(1) & np.uint64(1)]).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each class, as numbers.  Two sets differ in at most as many bits as they differ in shingles."""
+    counts = np.bincount((shingles & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def shingle_sketches(documents: DataFrame) -> DataFrame:
-    """One row per document: n_shingles, a digest of its set, the places that sign and two bits per part."""
+    """One row per document: n_shingles, a digest of its set, the places that sign, and bits that tell sets apart."""
 
     def make():
         def step(part):
@@ -93,7 +103,7 @@ def shingle_sketches(documents: DataFrame) -> DataFrame:
                 places = _places(shingles)
                 contents.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 signing.append(places[:_SIGNING].tobytes())
-                bits.append(part_bits(places))
+                bits.append(np.concatenate([part_bits(places), parity_bits(shingles)]))
             columns = np.array(bits).T
             return {"doc_id": part.column("doc_id"), "n_shingles": sizes, "content": contents, "signing": signing,
                     **{name: pa.array(column) for name, column in zip(BITS, columns)}}
@@ -178,7 +188,9 @@ def _alike(one: str, other: str):
     size_a, size_b = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
     low, high = ([F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in names] for names in (LOW_BITS, HIGH_BITS))
     differing = sum(F.bit_count(a.bitwiseOR(b)) for a, b in zip(low, high))
+    odd = sum(F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))) for name in PARITY_BITS)
     return ((100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
+            & ((100 + PERCENT) * odd <= (100 - PERCENT) * (size_a + size_b))
             & (differing <= MOST_DIFFERENT_PARTS + SMALL_SETS / F.least(size_a, size_b)))
 
 
@@ -224,8 +236,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     firsts = placed.select(F.col("id").alias("first"), F.col("component").alias("first_component"))
-    members = candidates.join(placed, "id").join(firsts, "first").withColumn("apart", F.expr("component <> first_component"))
-    members = members.drop("first", "first_component")
+    members = (candidates.join(placed.select("id", "component"), "id").join(firsts, "first")
+               .select("signature", "id", F.expr("component <> first_component").alias("apart"))
+               .withColumn("any_apart", F.max("apart").over(shared)).where("any_apart").drop("any_apart"))
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members").join(placed, "id")
     apart = members.where("apart").alias("x").join(
         members.alias("y"), (F.col("x.signature") == F.col("y.signature"))
         & (F.col("x.component") != F.col("y.component")) & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
