@@ -73,6 +73,17 @@ def test_near_duplicates_are_those_of_all_pairs(documents):
     assert rows(ngram_join.similar_documents(documents)) == jaccard_components(dict(enumerate(TEXTS)))
 
 
+def test_parity_bits_differ_at_most_as_sets_do():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 300, 5000):
+        one = np.unique(rng.integers(1 << 63, size=size, dtype=np.uint64))
+        for changed in {0, 1, size // 7, size // 4, size}:
+            other = np.unique(np.concatenate([one[changed:], rng.integers(1 << 63, size=changed, dtype=np.uint64)]))
+            odd = sum(int(word).bit_count() for word in (ngram_join.parity_bits(one) ^ ngram_join.parity_bits(other)).view(np.uint64))
+            assert odd <= len(np.setxor1d(one, other))
+            assert odd % 2 == len(np.setxor1d(one, other)) % 2
+
+
 def test_one_of_each_group_stays_with_all_columns(spark, documents):
     again = spark.createDataFrame([(0, ORIGINAL, "x", "y"), (None, "no id", "x", "y"), (None, "no id", "x", "y")], SCHEMA)
     kept = ngram_join.one_of_each_group(documents.union(again))
