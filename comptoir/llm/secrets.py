@@ -50,10 +50,15 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def other_tokens(text: str, spans: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
-    """Start and value of long tokens with a digit that overlap no span."""
-    found = [(m.start(), m[0]) for m in _TOKEN.finditer(text) if _DIGIT.search(m[0])]
-    return [(start, token) for start, token in found
-            if not any(start < end and first < start + len(token) for first, _, end, _ in spans)] if spans else found
+    """Start and value of long tokens with a digit that overlap no span.  ``spans`` are sorted by start."""
+    found, at, covered = [], 0, 0
+    for match in _TOKEN.finditer(text):
+        while at < len(spans) and spans[at][0] < match.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if match.start() >= covered and _DIGIT.search(match[0]):
+            found.append((match.start(), match[0]))
+    return found
 
 
 def _symbols(value: str) -> str:

@@ -187,6 +187,14 @@ def test_secrets_of_fixed_patterns_and_learned_formats(spark):
     assert clean[4] == "password: [assign removed] [access removed] [hex removed]" and key(1) and "Token" in clean[1000]
 
 
+def test_other_tokens_overlap_no_span():
+    # Made-up credentials that overlap each other, touch other tokens or stand apart.
+    text = f"token=abc{'0f' * 12} {'9' * 16} secret: {'x1' * 9} AKIA{'Z9' * 8}+{'1' * 16} " * 3000
+    spans = secrets.base_spans(text)
+    found = secrets.other_tokens(text, spans)
+    assert found == [(m.start(), m[0]) for m in re.finditer("9{16}", text)]
+
+
 def test_license_phrases_and_statements(spark):
     texts = ["Released under the MIT License.", "the mit. LICENSE, general public license; x", "Licensed under CC BY-NC 4.0", "", None,
              "Redistribution and use in source and binary forms, with or without any modification, are permitted provided that the following conditions are met",
