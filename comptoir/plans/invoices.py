@@ -23,7 +23,7 @@ from comptoir.functions.text import composite_key
 from comptoir.functions.validation import lenient_int
 from comptoir.operators.dedup import copies_report, drop_copies
 from comptoir.operators.ordering import sort_desc, top_k
-from comptoir.schemas import INVOICE_SCHEMA
+from comptoir.schemas import INVOICE_FILE_SCHEMA, INVOICE_SCHEMA
 from comptoir.tables import read_table
 
 INVOICE_COLUMNS = [f.name for f in INVOICE_SCHEMA.fields]
@@ -179,7 +179,7 @@ def read_invoice_files_as_text(spark: SparkSession, paths, multi_line: bool = Tr
     """
     from comptoir.sources.files import scan_csv_strings
 
-    df = scan_csv_strings(spark, paths, multi_line=multi_line)
+    df = scan_csv_strings(spark, paths, multi_line=multi_line, names=[f.name for f in INVOICE_FILE_SCHEMA.fields])
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
     return df

@@ -9,17 +9,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Bytes of new files that one micro-batch takes by default.
+BATCH_BYTES = 64 << 30
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = BATCH_BYTES,
                 options: Mapping[str, str] | None = None) -> DataFrame:
     """Stream the files arriving in ``path`` (any order), read with a fixed schema.
 
-    Each file is read exactly once; ``max_files_per_trigger`` bounds the size
-    of a micro-batch.
+    Each file is read exactly once; ``max_bytes_per_trigger`` bounds the size
+    of a micro-batch, which holds at least one file.
     """
     reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if options:
         reader = reader.options(**options)
     return reader.load(path)

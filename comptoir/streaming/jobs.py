@@ -10,8 +10,9 @@ continues from the saved offsets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.functions.amounts import line_amount
@@ -21,15 +22,20 @@ from comptoir.schemas import (
     TEXT_LINE_SCHEMA)
 from comptoir.sinks.files import csv_write_options, read_csv_by_key
 from comptoir.sources.files import csv_read_options
-from comptoir.streaming.files import file_stream
-from pyspark.sql import types as T
-
-# Plain text files: one line per row.
-TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+from comptoir.streaming.files import BATCH_BYTES, file_stream
 from comptoir.streaming.running_totals import current_partials, start_partial_totals
 from comptoir.operators.tokens import explode_tokens, word_counts
 from comptoir.operators.windows import tumbling_bucket
 
+# Plain text files: one line per row.
+TEXT_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
+# Partial totals that the running-total jobs keep.
+REVENUE_PARTIALS = "InvoiceDate date, InvoiceNo bigint, lines bigint, revenue decimal(38,2)"
+STATE_PARTIALS = "state string, ventes_par_departement decimal(38,3)"
+WINDOW_PARTIALS = "window_start timestamp_ntz, window_end timestamp_ntz, orders bigint"
+WORD_PARTIALS = "word string, count bigint"
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -41,7 +47,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 # ------------------------------------------------------------ invoice landing
 
-def invoice_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 8,
+def invoice_landing_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int | None = BATCH_BYTES,
                            sep: str = ",", multi_line: bool = True) -> DataFrame:
     """Daily invoice CSV files as they arrive, with the fixed schema and their source file.
 
@@ -49,7 +55,7 @@ def invoice_landing_stream(spark: SparkSession, landing: str, max_files_per_trig
     name; otherwise ``source_file`` is the file's path.
     """
     stream = file_stream(spark, landing, INVOICE_SCHEMA, fmt="csv",
-                         max_files_per_trigger=max_files_per_trigger,
+                         max_bytes_per_trigger=max_bytes_per_trigger,
                          options=csv_read_options(sep=sep, multi_line=multi_line))
     named = F.coalesce(F.col("source_file"), F.col("_metadata.file_path"))
     return stream.select(*[f.name for f in INVOICE_FILE_SCHEMA.fields], named.alias("source_file"))
@@ -57,14 +63,14 @@ def invoice_landing_stream(spark: SparkSession, landing: str, max_files_per_trig
 
 def start_invoice_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None,
-                         max_files_per_trigger: int | None = 8) -> StreamingQuery:
+                         max_bytes_per_trigger: int | None = BATCH_BYTES) -> StreamingQuery:
     """Append newly arrived daily files to a Parquet table, exactly once per file.
 
     The file sink commits each batch in its own log, and the checkpoint
     records which files were read, so a restart neither skips nor repeats a
     file.
     """
-    rows = invoice_landing_stream(spark, landing, max_files_per_trigger)
+    rows = invoice_landing_stream(spark, landing, max_bytes_per_trigger)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _trigger(writer, available_now, processing_time).start()
@@ -89,7 +95,7 @@ def daily_revenue_partials(invoices: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                        fmt: str = "csv", max_files_per_trigger: int | None = 8,
+                        fmt: str = "csv", max_bytes_per_trigger: int | None = BATCH_BYTES,
                         available_now: bool = True) -> StreamingQuery:
     """Keep revenue per invoice day current as daily invoice files arrive (late lines included).
 
@@ -97,16 +103,16 @@ def start_daily_revenue(spark: SparkSession, source: str, log_path: str, checkpo
     "parquet" reads files of typed invoice rows.
     """
     if fmt == "csv":
-        stream = invoice_landing_stream(spark, source, max_files_per_trigger)
+        stream = invoice_landing_stream(spark, source, max_bytes_per_trigger)
     else:
         stream = file_stream(spark, source, INVOICE_SCHEMA, fmt=fmt,
-                             max_files_per_trigger=max_files_per_trigger)
+                             max_bytes_per_trigger=max_bytes_per_trigger)
     return start_partial_totals(stream, daily_revenue_partials, log_path, checkpoint, available_now)
 
 
 def read_daily_revenue(spark: SparkSession, log_path: str) -> DataFrame:
     """Current lines, distinct invoices and revenue per invoice day."""
-    return current_partials(spark, log_path).groupBy("InvoiceDate").agg(
+    return current_partials(spark, log_path, REVENUE_PARTIALS).groupBy("InvoiceDate").agg(
         F.sum("lines").alias("lines"),
         F.countDistinct("InvoiceNo").alias("invoices"),
         F.sum("revenue").cast("double").alias("revenue"))
@@ -129,7 +135,7 @@ def prepare_static_headers(spark: SparkSession, headers: DataFrame, partitions:
 
 
 def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, products: DataFrame,
-                      log_path: str, checkpoint: str, max_files_per_trigger: int | None = 8,
+                      log_path: str, checkpoint: str, max_bytes_per_trigger: int | None = BATCH_BYTES,
                       available_now: bool = True) -> StreamingQuery:
     """Keep per-state sales current while order-line files arrive.
 
@@ -140,7 +146,7 @@ def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, prod
     """
     from comptoir.plans.orders import header_rollup
 
-    stream = file_stream(spark, source, ORDER_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, source, ORDER_LINE_SCHEMA, max_bytes_per_trigger=max_bytes_per_trigger)
 
     def aggregate(batch: DataFrame) -> DataFrame:
         return header_rollup(batch, headers, products, ["state"], sales="ventes_par_departement",
@@ -151,17 +157,17 @@ def start_state_sales(spark: SparkSession, source: str, headers: DataFrame, prod
 
 def read_state_sales(spark: SparkSession, log_path: str) -> DataFrame:
     """Current exact sales per header state (NULL states form one group)."""
-    return current_partials(spark, log_path).groupBy("state").agg(
+    return current_partials(spark, log_path, STATE_PARTIALS).groupBy("state").agg(
         F.sum("ventes_par_departement").cast("double").alias("ventes_par_departement"))
 
 
 # ------------------------------------------------------ five-second counts
 
 def start_window_counts(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                        duration: str = "5 seconds", max_files_per_trigger: int | None = 8,
+                        duration: str = "5 seconds", max_bytes_per_trigger: int | None = BATCH_BYTES,
                         available_now: bool = True) -> StreamingQuery:
     """Count orders per event-time window as header files arrive; no row is dropped as late."""
-    stream = file_stream(spark, source, ORDER_HEADER_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, source, ORDER_HEADER_SCHEMA, max_bytes_per_trigger=max_bytes_per_trigger)
 
     def aggregate(batch: DataFrame) -> DataFrame:
         buckets = tumbling_bucket(batch.select("orderdate"), "orderdate", duration)
@@ -172,14 +178,14 @@ def start_window_counts(spark: SparkSession, source: str, log_path: str, checkpo
 
 def read_window_counts(spark: SparkSession, log_path: str) -> DataFrame:
     """Current order count per event-time window."""
-    return current_partials(spark, log_path).groupBy("window_start", "window_end") \
+    return current_partials(spark, log_path, WINDOW_PARTIALS).groupBy("window_start", "window_end") \
         .agg(F.sum("orders").alias("orders"))
 
 
 # ------------------------------------------------------------ word counts
 
 def start_word_counts(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 8, available_now: bool = True,
+                      max_bytes_per_trigger: int | None = BATCH_BYTES, available_now: bool = True,
                       fmt: str = "text") -> StreamingQuery:
     """Keep word counts current while text files arrive.
 
@@ -188,29 +194,29 @@ def start_word_counts(spark: SparkSession, source: str, log_path: str, checkpoin
     """
     if fmt == "text":
         stream = file_stream(spark, source, TEXT_FILE_SCHEMA, fmt="text",
-                             max_files_per_trigger=max_files_per_trigger, options={"lineSep": "\n"})
+                             max_bytes_per_trigger=max_bytes_per_trigger, options={"lineSep": "\n"})
     else:
-        stream = file_stream(spark, source, TEXT_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+        stream = file_stream(spark, source, TEXT_LINE_SCHEMA, max_bytes_per_trigger=max_bytes_per_trigger)
     return start_partial_totals(stream, lambda batch: word_counts(explode_tokens(batch, "value")),
                                 log_path, checkpoint, available_now)
 
 
 def read_word_counts(spark: SparkSession, log_path: str) -> DataFrame:
     """Current occurrences of every token."""
-    return current_partials(spark, log_path).groupBy("word").agg(F.sum("count").alias("count"))
+    return current_partials(spark, log_path, WORD_PARTIALS).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 # ------------------------------------------------------ address export
 
 def start_address_export(spark: SparkSession, source: str, path: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 8, available_now: bool = True,
+                         max_bytes_per_trigger: int | None = BATCH_BYTES, available_now: bool = True,
                          partition_column: str = "dept") -> StreamingQuery:
     """Append each batch of arriving addresses to its department's CSV folder.
 
     Same columns and layout as the batch export; the file sink's commit log
     makes every batch land exactly once.
     """
-    stream = file_stream(spark, source, ADDRESS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, source, ADDRESS_SCHEMA, max_bytes_per_trigger=max_bytes_per_trigger)
     # One shuffle per (bounded) micro-batch gathers each department into a few
     # tasks, so a batch adds few files per department and no task gets all of
     # a large one.

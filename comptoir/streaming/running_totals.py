@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from comptoir.config import shared_dir
 
@@ -51,6 +52,16 @@ def start_partial_totals(stream: DataFrame, aggregate: Callable[[DataFrame], Dat
     return writer.start()
 
 
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The log, or None while no batch has left a row in it."""
+    try:
+        return spark.read.parquet(log_path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def _snapshot_id(through_batch: int) -> int:
     # Snapshots live in the log under negative batch ids: -(B + 1) holds the
     # totals of every batch up to B (B = 0 stays distinct from batch 0).
@@ -59,18 +70,23 @@ def _snapshot_id(through_batch: int) -> int:
 
 def latest_snapshot(spark: SparkSession, log_path: str) -> int | None:
     """The last batch covered by the newest snapshot of the log, or None."""
-    log = spark.read.parquet(log_path)
+    log = _read_log(spark, log_path)
+    if log is None:
+        return None
     lowest = log.where(F.col(BATCH_COLUMN) < 0).agg(F.min(BATCH_COLUMN)).first()[0]
     return None if lowest is None else -lowest - 1
 
 
-def current_partials(spark: SparkSession, log_path: str) -> DataFrame:
+def current_partials(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     """The partial totals that make up the current totals, without ``batch_id``.
 
     The newest snapshot plus the batches written after it; both are
-    partition filters, so older batches and snapshots are not read.
+    partition filters, so older batches and snapshots are not read.  An empty
+    log gives no rows, with the columns of ``schema``.
     """
-    log = spark.read.parquet(log_path)
+    log = _read_log(spark, log_path)
+    if log is None:
+        return spark.createDataFrame([], schema)
     through = latest_snapshot(spark, log_path)
     if through is not None:
         log = log.where((F.col(BATCH_COLUMN) == _snapshot_id(through)) | (F.col(BATCH_COLUMN) > through))
@@ -90,7 +106,9 @@ def compact_partials(spark: SparkSession, log_path: str, keys: Sequence[str],
     partitions) and to repeat (the snapshot partition is replaced).  Returns
     the last batch covered, or None for an empty log.
     """
-    log = spark.read.parquet(log_path)
+    log = _read_log(spark, log_path)
+    if log is None:
+        return None
     through = log.agg(F.max(BATCH_COLUMN)).first()[0]
     if checkpoint is not None and through is not None:
         commits = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*").load(f"{checkpoint}/commits")

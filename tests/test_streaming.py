@@ -173,4 +173,46 @@ def test_compaction_keeps_totals_and_later_batches(spark, tmp_out):
     assert counts() == {"a": 3, "b": 2, "c": 1, "": 1}
     compact_partials(spark, log, ["word"], ["count"])
     assert counts() == {"a": 3, "b": 2, "c": 1, "": 1}
-    assert current_partials(spark, log).count() == 4
+    assert current_partials(spark, log, jobs.WORD_PARTIALS).count() == 4
+
+
+def test_lost_commit_and_running_batch_do_not_change_totals(spark, tmp_out):
+    from comptoir.streaming.running_totals import compact_partials
+
+    src, log, ck = (os.path.join(tmp_out, d) for d in ("in", "log", "ck"))
+    lines = spark.createDataFrame([("f", i, "a b") for i in range(40)], TEXT_LINE_SCHEMA)
+    lines.repartition(4).write.parquet(src)
+
+    def count_on():
+        # A limit of one byte makes each file a batch of its own.
+        run_available(jobs.start_word_counts(spark, src, log, ck, fmt="parquet", max_bytes_per_trigger=1))
+
+    def counts():
+        return {r.word: r["count"] for r in jobs.read_word_counts(spark, log).collect()}
+
+    count_on()
+    last = max(int(name) for name in os.listdir(f"{ck}/commits") if name.isdigit())
+    assert last == 3 and counts() == {"a": 40, "b": 40}
+    # As if the stream had stopped after it wrote the last batch, before it committed it.
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    assert compact_partials(spark, log, ["word"], ["count"], checkpoint=ck) == last - 1
+    assert counts() == {"a": 40, "b": 40}
+    count_on()
+    assert counts() == {"a": 40, "b": 40}
+
+
+def test_no_arrivals_give_empty_totals(spark, tmp_out):
+    from comptoir.plans.invoices import invoice_calendar_from_files, invoice_file_union_counts
+    from comptoir.streaming.running_totals import compact_partials
+
+    src, log, ck = (os.path.join(tmp_out, d) for d in ("in", "log", "ck"))
+    spark.createDataFrame([], TEXT_LINE_SCHEMA).write.parquet(src)
+    run_available(jobs.start_word_counts(spark, src, log, ck, fmt="parquet"))
+    assert compact_partials(spark, log, ["word"], ["count"], checkpoint=ck) is None
+    for read in (jobs.read_word_counts, jobs.read_window_counts, jobs.read_state_sales, jobs.read_daily_revenue):
+        assert read(spark, log).count() == read(spark, f"{log}-missing").count() == 0
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    assert invoice_calendar_from_files(spark, landing).count() == invoice_file_union_counts(spark, landing).count() == 0
