@@ -2,8 +2,7 @@
 
 Each node of a page is rated by its characters per tag, lowered by the share
 that lies in links.  The node whose children have the largest sum of densities
-holds the article.  Inside it, a part counts as text if its density reaches the
-least density on the path from the article up to the body.
+holds the article.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +26,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Parts of a page that are never its article.
 _NEVER = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "template", "object", "dialog", "menu"}
-#: Words in class, id and role that mark such parts ...
+#: Words in class and id that mark such parts.
 _MARKED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|comments?|disqus|respond|cookies?|"
     r"consent|notice|alert|popup|modal|newsletter|subscri\w*|social|share|sharing|related|recommend\w*|pagination|pager|"
@@ -37,6 +36,10 @@ _IN_HEAD = _RAW | {"base", "link", "meta", "template"}
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
            "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p",
            "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = {"p", "blockquote", "pre", "li", "td"}
+#: Entries of a menu are shorter on average.
+_MENU_CHARS = 20
 #: A start tag closes open elements of these names, up to the nearest of the containers.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
@@ -45,34 +48,42 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
 class Node:
     """An element; ``parts`` are its texts and elements in order."""
 
-    __slots__ = ("name", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "attributes", "parts", "dropped", "own", "chars", "tags", "link_chars", "link_tags", "headings",
+                 "density", "total")
 
-    def __init__(self, name: str, parent: Node | None = None, dropped: bool = False):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: Node | None = None, attributes: str = ""):
+        self.name, self.parent, self.attributes = name, parent, attributes
         self.parts: list[str | Node] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.dropped = False
+        self.own = self.chars = self.tags = self.link_chars = self.link_tags = self.headings = 0
         self.density = self.total = 0.0
-
-
-def _is_marked(name: str, attributes: str, parent: Node) -> bool:
-    if name in _NEVER or name == "header" and not _within(parent, {"article", "main"}):
-        return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    for key, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        match key.lower():
-            case "class" | "id" if _MARKED.search(value.replace("_", "-")):
-                return True
-            case "role" if value in _MARKED_ROLES:
-                return True
-            case "hidden":
-                return True
-            case "aria-hidden" if value == "true":
-                return True
-            case "style" if "display:none" in value.replace(" ", ""):
-                return True
-    return False
+        if parent is not None:
+            self._judge_names(parent)
+
+    def _judge_names(self, parent: Node) -> None:
+        """Set whether the element is never text."""
+        name = self.name
+        self.dropped = name in _NEVER or name == "header" and not _within(parent, {"article", "main"})
+        if self.dropped or not self.attributes or name in ("html", "body", "article", "main"):
+            return
+        for key, *values in _ATTRIBUTE.findall(self.attributes):
+            value = "".join(values).lower()
+            match key.lower():
+                case "class" | "id" if _MARKED.search(value.replace("_", "-")):
+                    self.dropped = True
+                case "role":
+                    self.dropped |= value in _MARKED_ROLES
+                case "hidden":
+                    self.dropped = True
+                case "aria-hidden":
+                    self.dropped |= value == "true"
+                case "style":
+                    self.dropped |= "display:none" in value.replace(" ", "")
+
+    @property
+    def plain(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.link_chars
 
 
 def _within(node: Node | None, names: set[str]) -> bool:
@@ -109,7 +120,7 @@ def parse(source: str) -> Node:
             now = _closed(now, {"p"}, _BLOCKS - {"p"})
         if name in _CLOSES:
             now = _closed(now, *_CLOSES[name])
-        node = Node(name, now, _is_marked(name, tag[3], now))
+        node = Node(name, now, tag[3])
         now.parts.append(node)
         if name in _RAW:
             end = re.compile(f"</{re.escape(name)}(?=[\\s/>])[^>]*>", re.I).search(source, at)
@@ -142,8 +153,9 @@ def _rate(root: Node) -> list[Node]:
     """Set the densities, and the sum of those of its children for each node."""
     nodes = _nodes(root)
     for node in reversed(nodes):
-        own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
-        node.chars += own
+        node.own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        node.chars += node.own
+        node.headings += node.name in _HEADINGS
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent is not None:
@@ -152,6 +164,7 @@ def _rate(root: Node) -> list[Node]:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            up.headings += node.headings
     body = next((node for node in nodes if node.name == "body"), root)
     usual = body.link_chars / max(body.chars, 1)
     for node in nodes:
@@ -168,43 +181,55 @@ def _rate(root: Node) -> list[Node]:
     return nodes
 
 
-def _blocks(node: Node, least: float) -> Iterator[str]:
-    """Texts of the blocks below a node, in order; ``\\0`` stands between them."""
-    waiting: list[Node | str] = [node]
+def _blocks(parts: Iterable[Node | str]) -> Iterator[str]:
+    """Texts of the blocks of an article, in order; ``\\0`` stands between them."""
+    waiting = [*parts][::-1]
+    headed = False
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
+            headed = headed and not part.strip("\0 \t\r\n\f")
             yield html.unescape(part)
         elif part.name in ("br", "hr", "wbr"):
             yield {"br": " ", "hr": "\0", "wbr": ""}[part.name]
-        elif not part.dropped and (part is node or not _is_links(part, least)):
+        elif part.dropped or not headed and _is_menu(part):
+            continue
+        elif part.name in _HEADINGS:
+            yield from ("\0", *_blocks(part.parts), "\0")
+            headed = True
+        else:
             block = part.name in _BLOCKS
             yield "\0" * block
             waiting += [*["\0"] * block, *part.parts[::-1]]
 
 
-def _is_links(node: Node, least: float) -> bool:
-    """Whether a block is a list of links rather than text."""
-    return node.name in _BLOCKS and node.density < least and node.link_chars > 0.5 * node.chars
+def _is_menu(node: Node) -> bool:
+    """Whether a block only lists links of a word or two.  Under a heading, such a list is part of the text."""
+    return (node.name in _BLOCKS - _PARAGRAPHS - _HEADINGS and not node.headings and node.link_tags > 1
+            and node.link_chars > node.plain and node.link_chars < _MENU_CHARS * node.link_tags)
 
 
-def main_text(source: str) -> str:
-    """The article of a page: its blocks joined by an empty line, or an empty text if there is none."""
-    root = parse(source.replace("\0", ""))
-    nodes = _rate(root)
+def _article(nodes: list[Node]) -> Node:
+    """The element with the largest sum of densities, or the article around it."""
+    body = next((node for node in nodes if node.name == "body"), nodes[0])
     article = max(nodes, key=lambda node: node.total)
     if not article.total:
-        article = next((node for node in nodes if node.name == "body"), root)
+        return body
     # Text around a short heading or a single paragraph belongs to the same article.
     while article.parent is not None and article.name not in ("article", "main", "body") and (
-            article.name not in _BLOCKS or article.name in ("p", "blockquote", "pre", "li", "td", "ul", "ol")
-            or _within(article.parent, {"article", "main"})):
+            article.name not in _BLOCKS or article.name in _PARAGRAPHS | {"ul", "ol"} or _within(article.parent, {"article", "main"})):
         article = article.parent
-    path, node = [article.density], article
-    while node.parent is not None and node.name != "body":
-        node = node.parent
-        path.append(node.density)
-    text = "".join(_blocks(article, min(path)))
+    if article.name not in ("article", "main"):
+        named = [node for node in nodes if node.name in ("article", "main") and 2 * node.plain > body.plain]
+        article = named[-1] if named else article
+    return article
+
+
+def main_text(source: str) -> str:
+    """The article of a page: its blocks joined by an empty line, or an empty text if there is none."""
+    nodes = _rate(parse(source.replace("\0", "")))
+    article = _article(nodes)
+    text = "".join(_blocks([article]))
     blocks = (_SPACE.sub(" ", block).strip() for block in text.split("\0"))
     return "\n\n".join(block for block in blocks if block)
 

@@ -23,6 +23,19 @@ def test_main_text(page, text):
     main_text(page)
 
 
+LONG = "A paragraph of the usual length, with some more words in it. " * 5
+
+
+def paragraphs(count, text=LONG):
+    return f"<p>{text}</p>" * count
+
+
+def test_links_in_an_article_are_text_unless_they_are_a_menu():
+    page = (f"<article><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><h1><a href=/t>Title</a></h1>{paragraphs(2)}<p><a href=/p>A linked paragraph</a></p>"
+            "<h2>References</h2><ol><li><a href=/1>First work</a><li><a href=/2>Second work</a></ol></article>")
+    assert main_text(page).split("\n\n") == ["Title", *[LONG.strip()] * 2, "A linked paragraph", "References", "First work", "Second work"]
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, None, "<p>" + "long text " * 200_000, "x"), (None, "u", "", "x")],
                                   "page_id long, url string, html string, text string")
