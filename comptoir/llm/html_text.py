@@ -2,7 +2,8 @@
 
 Each node of a page is rated by its characters per tag, lowered by the share
 that lies in links.  The node whose children have the largest sum of densities
-holds the article.
+holds the article.  Names in class and id only mark
+candidates for removal: what holds the article, or has paragraphs like it, stays.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Their content is no markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Parts of a page that are never its article.
-_NEVER = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "template", "object", "dialog", "menu"}
-#: Words in class and id that mark such parts.
+_NEVER = _RAW | {"head", "nav", "footer", "aside", "button", "select", "svg", "template", "object", "dialog", "menu"}
+#: Words in class and id that mark parts which may not belong to it.
 _MARKED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|comments?|disqus|respond|cookies?|"
     r"consent|notice|alert|popup|modal|newsletter|subscri\w*|social|share|sharing|related|recommend\w*|pagination|pager|"
     r"masthead|toolbar|login|search)(?![a-z])")
-_MARKED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "form", "menu"}
+_MARKED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
 _IN_HEAD = _RAW | {"base", "link", "meta", "template"}
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
            "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p",
@@ -48,31 +49,34 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
 class Node:
     """An element; ``parts`` are its texts and elements in order."""
 
-    __slots__ = ("name", "parent", "attributes", "parts", "dropped", "own", "chars", "tags", "link_chars", "link_tags", "headings",
-                 "density", "total")
+    __slots__ = ("name", "parent", "attributes", "parts", "dropped", "marked", "own", "chars", "tags", "link_chars", "link_tags", "headings",
+                 "run", "squares", "density", "total")
 
     def __init__(self, name: str, parent: Node | None = None, attributes: str = ""):
         self.name, self.parent, self.attributes = name, parent, attributes
         self.parts: list[str | Node] = []
-        self.dropped = False
-        self.own = self.chars = self.tags = self.link_chars = self.link_tags = self.headings = 0
+        self.dropped = self.marked = False
+        self.own = self.chars = self.tags = self.link_chars = self.link_tags = self.headings = self.run = self.squares = 0
         self.density = self.total = 0.0
         if parent is not None:
             self._judge_names(parent)
 
     def _judge_names(self, parent: Node) -> None:
-        """Set whether the element is never text."""
+        """Set whether the element is never text, or may not be."""
         name = self.name
         self.dropped = name in _NEVER or name == "header" and not _within(parent, {"article", "main"})
+        self.marked = name == "form"
         if self.dropped or not self.attributes or name in ("html", "body", "article", "main"):
             return
         for key, *values in _ATTRIBUTE.findall(self.attributes):
             value = "".join(values).lower()
             match key.lower():
-                case "class" | "id" if _MARKED.search(value.replace("_", "-")):
-                    self.dropped = True
+                # The id of a heading names its subject.
+                case "class" | "id" if name not in _HEADINGS and _MARKED.search(value.replace("_", "-")):
+                    self.marked = True
                 case "role":
                     self.dropped |= value in _MARKED_ROLES
+                    self.marked |= value == "form"
                 case "hidden":
                     self.dropped = True
                 case "aria-hidden":
@@ -85,6 +89,11 @@ class Node:
         """Characters outside links."""
         return self.chars - self.link_chars
 
+    @property
+    def paragraph(self) -> float:
+        """Usual length of a paragraph: the mean over all characters of that of the block they are in."""
+        return (self.squares if self.name in _BLOCKS else self.squares + self.run ** 2) / max(self.plain, 1)
+
 
 def _within(node: Node | None, names: set[str]) -> bool:
     while node is not None:
@@ -155,9 +164,12 @@ def _rate(root: Node) -> list[Node]:
     for node in reversed(nodes):
         node.own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
         node.chars += node.own
+        node.run += node.own
         node.headings += node.name in _HEADINGS
         if node.name == "a":
-            node.link_chars, node.link_tags = node.chars, node.tags + 1
+            node.link_chars, node.link_tags, node.run = node.chars, node.tags + 1, 0
+        elif node.name in _BLOCKS:
+            node.squares += node.run ** 2
         if node.parent is not None:
             up = node.parent
             up.chars += node.chars
@@ -165,6 +177,9 @@ def _rate(root: Node) -> list[Node]:
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
             up.headings += node.headings
+            up.squares += node.squares
+            if node.name not in _BLOCKS:
+                up.run += node.run
     body = next((node for node in nodes if node.name == "body"), root)
     usual = body.link_chars / max(body.chars, 1)
     for node in nodes:
@@ -181,7 +196,7 @@ def _rate(root: Node) -> list[Node]:
     return nodes
 
 
-def _blocks(parts: Iterable[Node | str]) -> Iterator[str]:
+def _blocks(parts: Iterable[Node | str], paragraph: float) -> Iterator[str]:
     """Texts of the blocks of an article, in order; ``\\0`` stands between them."""
     waiting = [*parts][::-1]
     headed = False
@@ -192,10 +207,10 @@ def _blocks(parts: Iterable[Node | str]) -> Iterator[str]:
             yield html.unescape(part)
         elif part.name in ("br", "hr", "wbr"):
             yield {"br": " ", "hr": "\0", "wbr": ""}[part.name]
-        elif part.dropped or not headed and _is_menu(part):
+        elif part.dropped or part.marked and not _in_sentence(part) and not _is_alike(part, paragraph / 2) or not headed and _is_menu(part):
             continue
         elif part.name in _HEADINGS:
-            yield from ("\0", *_blocks(part.parts), "\0")
+            yield from ("\0", *_blocks(part.parts, paragraph), "\0")
             headed = True
         else:
             block = part.name in _BLOCKS
@@ -203,6 +218,19 @@ def _blocks(parts: Iterable[Node | str]) -> Iterator[str]:
             waiting += [*["\0"] * block, *part.parts[::-1]]
 
 
+def _in_sentence(node: Node) -> bool:
+    """Whether an element is a piece of running text, such as a word in italics."""
+    return node.name not in _BLOCKS and (node.parent.own > 0 or node.name != "a" and (
+        node.parent.name not in _BLOCKS or node.parent.name in _PARAGRAPHS | _HEADINGS))
+
+
+def _is_alike(part: Node | str, least: float) -> bool:
+    """Whether a part is text rather than links, and its paragraphs have a usual length of ``least`` at least."""
+    if isinstance(part, str):
+        return len(part.strip()) >= max(least, 1)
+    return not part.dropped and part.plain >= max(part.link_chars, 1) and part.paragraph >= least
+
+
 def _is_menu(node: Node) -> bool:
     """Whether a block only lists links of a word or two.  Under a heading, such a list is part of the text."""
     return (node.name in _BLOCKS - _PARAGRAPHS - _HEADINGS and not node.headings and node.link_tags > 1
@@ -220,16 +248,37 @@ def _article(nodes: list[Node]) -> Node:
             article.name not in _BLOCKS or article.name in _PARAGRAPHS | {"ul", "ol"} or _within(article.parent, {"article", "main"})):
         article = article.parent
     if article.name not in ("article", "main"):
-        named = [node for node in nodes if node.name in ("article", "main") and 2 * node.plain > body.plain]
+        rivals = _unmarked(body, article)
+        named = [node for node in nodes if node.name in ("article", "main") and 2 * node.plain > rivals]
         article = named[-1] if named else article
     return article
 
 
+def _unmarked(body: Node, article: Node) -> int:
+    """Characters outside links and marked elements; one that holds the article doesn't count as marked."""
+    around: set[Node] = set()
+    node: Node | None = article
+    while node is not None:
+        around.add(node)
+        node = node.parent
+    count, waiting = 0, [body]
+    while waiting:
+        part = waiting.pop()
+        if not part.dropped and part.name != "a" and (not part.marked or part in around):
+            count += part.own
+            waiting += [inner for inner in part.parts if isinstance(inner, Node)]
+    return count
+
+
 def main_text(source: str) -> str:
     """The article of a page: its blocks joined by an empty line, or an empty text if there is none."""
     nodes = _rate(parse(source.replace("\0", "")))
     article = _article(nodes)
-    text = "".join(_blocks([article]))
+    node: Node | None = article
+    while node is not None:
+        node.marked = False
+        node = node.parent
+    text = "".join(_blocks([article], article.paragraph))
     blocks = (_SPACE.sub(" ", block).strip() for block in text.split("\0"))
     return "\n\n".join(block for block in blocks if block)
 

@@ -30,6 +30,19 @@ def paragraphs(count, text=LONG):
     return f"<p>{text}</p>" * count
 
 
+@pytest.mark.parametrize("start, end", [("<div class='layout has-sidebar'>", "</div>"), ("<form id=search>", "</form>"), ("<article>", "</article>")])
+def test_names_only_mark_candidates(start, end):
+    page = (f"<body>{start}<div class=sidebar><a href=/>Home</a></div><div>{paragraphs(3)}<h2 id='search-engines'>Search engines</h2>"
+            f"<p>One <b class=alert>marked</b> word.</p><section id='related-work'><h2>Related work</h2>{paragraphs(2)}</section>"
+            f"<div class=share>Share this</div></div>{end}</body>")
+    found = main_text(page).split("\n\n")
+    assert found == [*[LONG.strip()] * 3, "Search engines", "One marked word.", "Related work", *[LONG.strip()] * 2]
+
+
+def test_a_long_advertisement_beside_a_short_article():
+    assert main_text(f"<body><div class=ad>{LONG}</div><article><h1>Title</h1><p>Short.</article>") == "Title\n\nShort."
+
+
 def test_links_in_an_article_are_text_unless_they_are_a_menu():
     page = (f"<article><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><h1><a href=/t>Title</a></h1>{paragraphs(2)}<p><a href=/p>A linked paragraph</a></p>"
             "<h2>References</h2><ol><li><a href=/1>First work</a><li><a href=/2>Second work</a></ol></article>")
