@@ -2,7 +2,8 @@
 
 Each node of a page is rated by its characters per tag, lowered by the share
 that lies in links.  The node whose children have the largest sum of densities
-holds the article.  Names in class and id only mark
+holds the article.  Parts beside it belong to the same article if their
+paragraphs are of a similar length.  Names in class and id only mark
 candidates for removal: what holds the article, or has paragraphs like it, stays.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +96,11 @@ class Node:
         """Usual length of a paragraph: the mean over all characters of that of the block they are in."""
         return (self.squares if self.name in _BLOCKS else self.squares + self.run ** 2) / max(self.plain, 1)
 
+    @property
+    def look(self) -> str:
+        """The class attribute."""
+        return next(("".join(values) for key, *values in _ATTRIBUTE.findall(self.attributes) if key.lower() == "class"), "")
+
 
 def _within(node: Node | None, names: set[str]) -> bool:
     while node is not None:
@@ -270,6 +277,31 @@ def _unmarked(body: Node, article: Node) -> int:
     return count
 
 
+def _with_siblings(article: Node) -> Iterable[Node | str]:
+    """The article and, unless the page says where it ends, the parts of it that lie beside it or further up."""
+    chosen: deque[Node | str] = deque([article])
+    node = article
+    while node.name not in ("article", "main", "body") and node.parent is not None:
+        parts, look = node.parent.parts, node.look
+        at = next(i for i, part in enumerate(parts) if part is node)
+        found = [i for i, part in enumerate(parts) if i == at or _is_sibling(part, node, look, article.paragraph)]
+        first = found[0]
+        while first and (parts[first - 1].name in _HEADINGS if isinstance(parts[first - 1], Node) else not parts[first - 1].strip()):
+            first -= 1
+        chosen.extendleft(parts[first:at][::-1])
+        chosen.extend(parts[at + 1:found[-1] + 1])
+        node = node.parent
+    return chosen
+
+
+def _is_sibling(part: Node | str, node: Node, look: str, paragraph: float) -> bool:
+    """Whether a part beside ``node`` belongs to the same article: by its paragraphs, or as one of a series of sections."""
+    if isinstance(part, str) or part.marked:
+        return _is_alike(part, paragraph / (4 if isinstance(part, str) else 2))
+    series = part.name == node.name and (part.name == "section" or look != "" and part.look == look)
+    return _is_alike(part, 0 if series else paragraph / 4)
+
+
 def main_text(source: str) -> str:
     """The article of a page: its blocks joined by an empty line, or an empty text if there is none."""
     nodes = _rate(parse(source.replace("\0", "")))
@@ -278,7 +310,7 @@ def main_text(source: str) -> str:
     while node is not None:
         node.marked = False
         node = node.parent
-    text = "".join(_blocks([article], article.paragraph))
+    text = "".join(_blocks(_with_siblings(article), article.paragraph))
     blocks = (_SPACE.sub(" ", block).strip() for block in text.split("\0"))
     return "\n\n".join(block for block in blocks if block)
 

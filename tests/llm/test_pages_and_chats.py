@@ -30,6 +30,14 @@ def paragraphs(count, text=LONG):
     return f"<p>{text}</p>" * count
 
 
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_an_article_may_be_split_over_siblings(part):
+    page = (f"<body><div><a href=/>Home</a> <a href=/a>About</a></div><h1>Title</h1><{part}>{paragraphs(4)}</{part}><{part}><h2>Two</h2>{paragraphs(4)}</{part}>"
+            f"<{part}><h2>Three</h2>{paragraphs(3, LONG[:130])}</{part}><div>Some Company</div></body>")
+    found = main_text(page).split("\n\n")
+    assert found == ["Title", *[LONG.strip()] * 4, "Two", *[LONG.strip()] * 4, "Three", *[LONG[:130].strip()] * 3]
+
+
 @pytest.mark.parametrize("start, end", [("<div class='layout has-sidebar'>", "</div>"), ("<form id=search>", "</form>"), ("<article>", "</article>")])
 def test_names_only_mark_candidates(start, end):
     page = (f"<body>{start}<div class=sidebar><a href=/>Home</a></div><div>{paragraphs(3)}<h2 id='search-engines'>Search engines</h2>"
