@@ -3,9 +3,9 @@
 The values that the patterns find are labelled credentials.  For each kind a
 probabilistic automaton is inferred from them (ALERGIA: states of the prefix
 tree are merged while their frequencies are statistically compatible), and one
-more from other tokens.  A token that no pattern covers is a secret too if a
-credential automaton explains it far better than the ordinary one, and about
-as well as real credentials.
+more from other tokens, without those in the format of a credential.  A token
+that no pattern covers is a secret too if a credential automaton explains it far
+better than the ordinary one, and about as well as real credentials.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ KINDS = ["assign", "access", "hex", "format"]
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
-#: Tokens long enough for a key; only those with a digit are scored.
-_TOKEN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
+#: Tokens with a digit are scored from this length on.
+LONG = 16
 _DIGIT = re.compile("[0-9]")
 
 #: Distinct labelled values of each kind, and ordinary tokens, that automata are learned from.
@@ -49,15 +49,22 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(spans)
 
 
-def other_tokens(text: str, spans: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
-    """Start and value of long tokens with a digit that overlap no span.  ``spans`` are sorted by start."""
+def other_tokens(text: str, spans: list[tuple[int, int, int, str]], digits: int = LONG, letters: int | None = None) -> list[tuple[int, str]]:
+    """Start and value of tokens that overlap no span, without a full stop at their end.
+
+    ``digits`` is the least length of those with a digit, and ``letters`` of
+    the others, which are left out without it.  ``spans`` are sorted by start.
+    """
     found, at, covered = [], 0, 0
-    for match in _TOKEN.finditer(text):
+    for match in re.finditer(f"[A-Za-z0-9+/_.=-]{{{min(digits, letters or digits)},}}", text):
         while at < len(spans) and spans[at][0] < match.end():
             covered = max(covered, spans[at][2])
             at += 1
-        if match.start() >= covered and _DIGIT.search(match[0]):
-            found.append((match.start(), match[0]))
+        if match.start() >= covered:
+            value = match[0].rstrip(".")
+            least = digits if _DIGIT.search(value) else letters
+            if least is not None and len(value) >= least:
+                found.append((match.start(), value))
     return found
 
 
@@ -158,32 +165,85 @@ class Automaton:
         return total + (math.log(ends / self._total(state)) if ends else math.log(unseen))
 
 
+def _characters(value: str) -> frozenset[str]:
+    """The kinds of characters in a value."""
+    return frozenset("d" if c.isdigit() else "l" if c.islower() else "U" if c.isupper() else c for c in value)
+
+
 class Formats:
-    """Automata of labelled credentials by kind, and one of ordinary tokens."""
+    """Automata of labelled credentials by kind, and one of ordinary tokens.
 
-    def __init__(self, labelled: dict[str, list[str]], ordinary: list[str]):
-        self.ordinary = Automaton(map(_symbols, ordinary)) if ordinary else None
-        self.kinds = []
+    ``odds`` is the natural logarithm of the odds that a secret must reach.
+    """
+
+    def __init__(self, labelled: dict[str, list[str]], ordinary: Iterable[str] = (), odds: float = LEAST_ODDS):
+        self.odds = odds
+        self.kinds: list[tuple[Automaton, float]] = []
+        self.lowest: list[float] = []
+        self.lengths: dict[frozenset[str], tuple[int, int]] = {}
         for kind in sorted(labelled):
             values = [_symbols(value) for value in labelled[kind]]
             automaton = Automaton(values)
-            scores = sorted(automaton.log_likelihood(value) / (len(value) + 1) for value in values)
+            # Values that an automaton was learned from score higher than new ones of the same format.
+            halves = [(Automaton(values[i::2]), values[1 - i::2]) for i in (0, 1)] if len(values) > 1 else [(automaton, values)]
+            scores = sorted(half.log_likelihood(value) / (len(value) + 1) for half, others in halves for value in others)
             self.kinds.append((automaton, scores[int(TAIL * len(scores))]))
+            self.lowest.append(scores[0])
+            for value in labelled[kind]:
+                low, high = self.lengths.get(_characters(value), (len(value), 0))
+                self.lengths[_characters(value)] = min(low, len(value)), max(high, len(value))
+        self.learn_ordinary([*ordinary])
+
+    def learn_ordinary(self, tokens: list[str]) -> None:
+        self.ordinary = Automaton(map(_symbols, tokens)) if tokens else None
+
+    def has_format(self, token: str) -> bool:
+        """Whether a token has the length, the kinds of characters and the likelihood of a labelled credential."""
+        low, high = self.lengths.get(_characters(token), (1, 0))
+        symbols = _symbols(token)
+        return low <= len(token) <= high and any(
+            automaton.log_likelihood(symbols) / (len(symbols) + 1) >= least for (automaton, _), least in zip(self.kinds, self.lowest))
 
     def is_secret(self, token: str) -> bool:
         symbols = _symbols(token)
         usual = self.ordinary.log_likelihood(symbols) if self.ordinary else -math.inf
         for automaton, least in self.kinds:
             score = automaton.log_likelihood(symbols)
-            if score / (len(symbols) + 1) >= least and score - usual >= LEAST_ODDS:
+            if score / (len(symbols) + 1) >= least and score - usual >= self.odds:
                 return True
         return False
 
 
+class Detector:
+    """What was learned about tokens with a digit and about others, and the least lengths of both."""
+
+    def __init__(self, digits: int, letters: int | None):
+        self.lengths = digits, letters
+        self.formats: dict[bool, Formats] = {}
+
+    def is_secret(self, token: str) -> bool:
+        formats = self.formats.get(bool(_DIGIT.search(token)))
+        return formats is not None and formats.is_secret(token)
+
+
 _FOUND = "spans array<struct<start: int, kind: int, end: int, value: string>>, tokens array<struct<start: int, value: string>>"
 
 
-def _scan(documents: DataFrame) -> DataFrame:
+def _labels(documents: DataFrame) -> DataFrame:
+    """Distinct values that the fixed patterns find, by kind, and how often each occurs."""
+
+    def make():
+        def step(part):
+            spans = [span for text in texts(part) for span in base_spans(text)]
+            return {"kind": [span[1] for span in spans], "value": [span[3] for span in spans]}
+
+        return step
+
+    found = map_slices(documents.select("text"), "text", "kind int, value string", make)
+    return found.groupBy("kind", "value").agg(F.count("*").alias("labelled")).withColumn("digit", F.col("value").rlike("[0-9]"))
+
+
+def _scan(documents: DataFrame, digits: int, letters: int | None) -> DataFrame:
     """Base spans and other tokens of every whole text."""
 
     def make():
@@ -191,7 +251,7 @@ def _scan(documents: DataFrame) -> DataFrame:
             spans, tokens = [], []
             for text in texts(part):
                 spans.append(found := base_spans(text))
-                tokens.append(other_tokens(text, found))
+                tokens.append(other_tokens(text, found, digits, letters))
             names = ("start", "kind", "end", "value")
             return {"row": part.column("row"), "spans": [[dict(zip(names, span)) for span in some] for some in spans],
                     "tokens": [[{"start": start, "value": value} for start, value in some] for some in tokens]}
@@ -202,20 +262,39 @@ def _scan(documents: DataFrame) -> DataFrame:
     return map_slices(documents.select(F.struct("doc_id").alias("row"), "text"), "text", rows_schema(ids, _FOUND), make)
 
 
-def learn_formats(scanned: DataFrame) -> Formats:
-    """Infer automata from at most ``SAMPLE`` distinct values of each kind and as many other tokens.
+def _sample(values: DataFrame) -> list[str]:
+    """At most ``SAMPLE`` distinct values: the first in the order of their hash, so that all rows count and a repeated run learns the same."""
+    return [row.value for row in values.select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()]
 
-    The values are those first in the order of their hash, so that all rows
-    count and a run repeated on the same data learns the same.
-    """
-    def sample(values: DataFrame) -> list[str]:
-        rows = values.distinct().orderBy(F.xxhash64("value"), "value").limit(SAMPLE)
-        return [row.value for row in rows.collect()]
 
-    spans = scanned.select(F.explode("spans").alias("span")).select("span.kind", "span.value")
-    labelled = {name: sample(spans.where(F.col("kind") == kind).select("value")) for kind, name in enumerate(KINDS[:3])}
-    ordinary = sample(scanned.select(F.explode("tokens").alias("token")).select("token.value"))
-    return Formats({kind: values for kind, values in labelled.items() if values}, ordinary)
+def _without_format(tokens: DataFrame, formats: Formats) -> DataFrame:
+    """The distinct tokens that don't look like a labelled credential, so that many leaked keys can't pass for ordinary."""
+
+    def make():
+        return lambda part: {"value": [value for value in part.column("value").to_pylist() if not formats.has_format(value)]}
+
+    return map_slices(tokens.select("value").distinct(), None, "value string", make)
+
+
+def learn_formats(documents: DataFrame, folder: str) -> tuple[Detector, DataFrame]:
+    """Learn formats from all documents; also returns their spans and tokens, which are kept in ``folder``."""
+    spark = documents.sparkSession
+    _labels(documents).write.parquet(f"{folder}/labels")
+    labels = spark.read.parquet(f"{folder}/labels")
+    detector = Detector(LONG, None)
+    _scan(documents, *detector.lengths).write.parquet(f"{folder}/scanned")
+    scanned = spark.read.parquet(f"{folder}/scanned")
+    tokens = scanned.select(F.explode("tokens").alias("token")).select("token.value")
+
+    for digit in (True,):
+        known, others = labels.where(F.col("digit") == digit), tokens.where(F.col("value").rlike("[0-9]") == digit)
+        labelled = {name: _sample(known.where(F.col("kind") == kind)) for kind, name in enumerate(KINDS[:3])}
+        formats = Formats({kind: values for kind, values in labelled.items() if values})
+        if formats.kinds:
+            ordinary = _without_format(others, formats)
+            formats.learn_ordinary(_sample(ordinary))
+            detector.formats[digit] = formats
+    return detector, scanned
 
 
 def _joined(spans: Iterable[tuple[int, int, int]]) -> str:
@@ -231,11 +310,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     joined by commas.  Null and empty texts have none; without any labelled
     value nothing is learned and the fixed patterns stand alone.
     """
-    spark = documents.sparkSession
-    path = run_dir(spark, "secrets")
-    _scan(documents).write.parquet(path)
-    scanned = spark.read.parquet(path)
-    formats = learn_formats(scanned)
+    formats, scanned = learn_formats(documents, run_dir(documents.sparkSession, "secrets"))
 
     def make():
         def step(part):
@@ -255,12 +330,12 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     return found.withColumn("base_sha256", F.sha2("base", 256))
 
 
-def redact(text: str, formats: Formats) -> str:
+def redact(text: str, formats: Detector) -> str:
     """The text with every secret value replaced by a mark of its kind."""
     spans = base_spans(text)
     # Of an assignment, only the value goes.
     cuts = [(end - len(value) if kind == 0 else start, end, KINDS[kind]) for start, kind, end, value in spans]
-    cuts += [(start, start + len(token), "format") for start, token in other_tokens(text, spans) if formats.is_secret(token)]
+    cuts += [(start, start + len(token), "format") for start, token in other_tokens(text, spans, *formats.lengths) if formats.is_secret(token)]
     parts, done = [], 0
     for start, end, kind in sorted(cuts):
         if start >= done:
@@ -273,10 +348,7 @@ def redact(text: str, formats: Formats) -> str:
 
 def without_secrets(documents: DataFrame) -> DataFrame:
     """The documents with secrets replaced in ``text``, and n_chars brought up to date if there is such a column."""
-    spark = documents.sparkSession
-    path = run_dir(spark, "secrets")
-    _scan(documents).write.parquet(path)
-    formats = learn_formats(spark.read.parquet(path))
+    formats, _ = learn_formats(documents, run_dir(documents.sparkSession, "secrets"))
 
     def make():
         def step(part):

@@ -187,6 +187,18 @@ def test_secrets_of_fixed_patterns_and_learned_formats(spark):
     assert clean[4] == "password: [assign removed] [access removed] [hex removed]" and key(1) and "Token" in clean[1000]
 
 
+def test_many_leaked_keys_are_all_found(spark):
+    # All credentials are made up.
+    rng = random.Random(6)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(20))
+    known = [(i, f"token = {key()}", "", "") for i in range(300)]
+    bare = [(1000 + i, f"see {key()}", "", "") for i in range(1500)]
+    cards = [(5000 + i, f"paid with {rng.randrange(10 ** 15, 10 ** 16)} today", "", "") for i in range(60)]
+    found = {row.doc_id: row.spans for row in secrets.find_secrets(spark.createDataFrame(known + bare + cards, SCHEMA)).collect()}
+    assert sum(found[row[0]] == "format:4:24" for row in bare) > 0.95 * len(bare)
+    assert not any(found[row[0]] for row in cards)
+
+
 def test_other_tokens_overlap_no_span():
     # Made-up credentials that overlap each other, touch other tokens or stand apart.
     text = f"token=abc{'0f' * 12} {'9' * 16} secret: {'x1' * 9} AKIA{'Z9' * 8}+{'1' * 16} " * 3000
