@@ -5,7 +5,8 @@ probabilistic automaton is inferred from them (ALERGIA: states of the prefix
 tree are merged while their frequencies are statistically compatible), and one
 more from other tokens, without those in the format of a credential.  A token
 that no pattern covers is a secret too if a credential automaton explains it far
-better than the ordinary one, and about as well as real credentials.
+better than the ordinary one, and about as well as real credentials.  Tokens
+without a digit are mostly words, so they are judged apart from the others.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ KINDS = ["assign", "access", "hex", "format"]
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
-#: Tokens with a digit are scored from this length on.
+#: Tokens with a digit are scored from this length on, or from that of the shortest labelled value.
 LONG = 16
 _DIGIT = re.compile("[0-9]")
 
@@ -281,17 +282,28 @@ def learn_formats(documents: DataFrame, folder: str) -> tuple[Detector, DataFram
     spark = documents.sparkSession
     _labels(documents).write.parquet(f"{folder}/labels")
     labels = spark.read.parquet(f"{folder}/labels")
-    detector = Detector(LONG, None)
+    shortest = {row.digit: row.least for row in labels.groupBy("digit").agg(F.min(F.length("value")).alias("least")).collect()}
+    detector = Detector(min(LONG, shortest.get(True, LONG)), shortest.get(False))
     _scan(documents, *detector.lengths).write.parquet(f"{folder}/scanned")
     scanned = spark.read.parquet(f"{folder}/scanned")
     tokens = scanned.select(F.explode("tokens").alias("token")).select("token.value")
 
-    for digit in (True,):
+    for digit in shortest:
         known, others = labels.where(F.col("digit") == digit), tokens.where(F.col("value").rlike("[0-9]") == digit)
+        odds = LEAST_ODDS
+        if not digit:
+            # What stands more often without a label than with one is a word.
+            bare = others.join(known.select("value").distinct(), "value", "left_semi").groupBy("value").agg(F.count("*").alias("bare"))
+            known = known.join(bare, "value", "left").where("bare IS NULL OR bare <= labelled")
+            # Words are so many that few of them may pass for secrets.
+            odds += math.log(max(others.count() / max(known.count(), 1), 1))
         labelled = {name: _sample(known.where(F.col("kind") == kind)) for kind, name in enumerate(KINDS[:3])}
-        formats = Formats({kind: values for kind, values in labelled.items() if values})
+        formats = Formats({kind: values for kind, values in labelled.items() if values}, odds=odds)
         if formats.kinds:
             ordinary = _without_format(others, formats)
+            if not digit:
+                # Words may look like passwords, but most of them recur.
+                ordinary = ordinary.union(others.groupBy("value").count().where("count > 1").select("value"))
             formats.learn_ordinary(_sample(ordinary))
             detector.formats[digit] = formats
     return detector, scanned

@@ -199,6 +199,22 @@ def test_many_leaked_keys_are_all_found(spark):
     assert not any(found[row[0]] for row in cards)
 
 
+def test_short_keys_and_keys_without_digits_are_found(spark):
+    # All credentials are made up.
+    rng = random.Random(7)
+    short = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(12))
+    letters = lambda: "".join(rng.choice("bcdfghBCDFGHKLMNPQ") for _ in range(14))
+    prose = [(i, " ".join(rng.choice(["everything", "considered", "ordinary", "sentences", "contain", "another"]) for _ in range(20)) + ".", "", "") for i in range(200)]
+    known = [(1000 + i, f"password: {short() if i % 2 else letters()}", "", "") for i in range(600)]
+    known += [(1999, "the secret: everything", "", "")]
+    bare = [(2000 + i, f"use {short() if i % 2 else letters()}.", "", "") for i in range(100)]
+    documents = spark.createDataFrame(prose + known + bare, SCHEMA)
+    found = {row.doc_id: row.spans for row in secrets.find_secrets(documents).collect()}
+    assert sum(found[2000 + i] == "format:4:16" for i in range(1, 100, 2)) >= 45
+    assert sum(found[2000 + i] == "format:4:18" for i in range(0, 100, 2)) >= 45
+    assert not any(found[row[0]] for row in prose)
+
+
 def test_other_tokens_overlap_no_span():
     # Made-up credentials that overlap each other, touch other tokens or stand apart.
     text = f"token=abc{'0f' * 12} {'9' * 16} secret: {'x1' * 9} AKIA{'Z9' * 8}+{'1' * 16} " * 3000
