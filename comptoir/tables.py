@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comptoir.config import run_dir
 from comptoir.schemas import TABLE_SCHEMAS
 
 
@@ -24,3 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """The same rows, read from a new table in the shared work folder.
+
+    Cuts the lineage of a result that is used more than once: it is computed
+    once, and a lost executor costs no more than reading it again.
+    """
+    path = run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
