@@ -84,6 +84,8 @@ NOT_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: A random odd number for each byte value; A-Z count as a-z.
 _BYTES = np.random.default_rng(20240229).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: The same with A-Z told from a-z.
+EXACT_BYTES = _BYTES.copy()
 _BYTES[0x41:0x5B] = _BYTES[0x61:0x7B]
 
 
@@ -104,8 +106,8 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of the texts, A-Z lower-cased.
+def word_hashes(column: pa.Array, word_bytes: np.ndarray, byte_values: np.ndarray = _BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of the texts, A-Z lower-cased unless ``byte_values`` tells them apart.
 
     A word is a longest run of ``word_bytes``.  Returns the hashes of all words
     in order and, as n + 1 bounds, which of them belong to each text.  Equal
@@ -125,7 +127,7 @@ def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
         lengths = np.diff(some, append=end)
         place = np.arange(some[0], end) - np.repeat(some, lengths)
         powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-        terms = _BYTES[data[some[0]:end]] * powers[place]
+        terms = byte_values[data[some[0]:end]] * powers[place]
         terms[~inside[some[0]:end]] = 0
         hashes[low:low + len(some)] = np.add.reduceat(terms, some - some[0])
     return mix(hashes), np.searchsorted(starts, ends)
