@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from comptoir.config import run_dir
 
+#: Nodes that a task handles at least; each round leaves half of them, and takes fewer tasks.
+TASK_NODES = 500_000
+
 
 def subtree_totals(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return node and, for each of ``columns``, its sum over the node's subtree, the node included.
@@ -28,8 +31,10 @@ def subtree_totals(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = nodes.sparkSession
     folder = run_dir(spark, "contraction")
 
+    left = nodes.count()
+
     def saved(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        frame.coalesce(1 + left // TASK_NODES).write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     # has: a node's value with those of all that was raked into it.
@@ -39,7 +44,7 @@ def subtree_totals(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
         "node", "parent", F.coalesce("children", F.lit(0)).alias("children"),
         *(F.col(c).cast("long").alias(f"has_{c}") for c in columns), *(F.lit(0).cast("long").alias(f"link_{c}") for c in columns)), "0-active")
     leaves, chains = [], []
-    while not active.isEmpty():
+    while left := active.count():
         turn = len(leaves)
         chain, active = _compress(active, columns, saved, turn)
         chains.append(chain)
@@ -47,6 +52,7 @@ def subtree_totals(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
         leaves.append(active.where("children = 0"))
         active = saved(_rake(active, columns), f"{turn + 1}-active")
 
+    left = nodes.count()
     known = nodes.select("node", *(F.col(c).cast("long").alias(c) for c in columns)).limit(0)
     for turn in reversed(range(len(leaves))):
         raked = leaves[turn].select("node", *(F.col(f"has_{c}").alias(c) for c in columns))
