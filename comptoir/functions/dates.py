@@ -62,3 +62,10 @@ def parse_time(text: Column | str) -> Column:
     """ISO text to a zone-less timestamp; text that is not a time gives NULL."""
     c = _col(text)
     return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), c.try_cast("timestamp_ntz"))
+
+
+def clock_micros(time: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, whatever the session's zone."""
+    c = F.col(time) if isinstance(time, str) else time
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")

@@ -22,8 +22,8 @@ def totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     a key gets 0.  ``order`` should tell all rows of a key apart: equal rows
     follow each other in any order, and many of them share one range.  Keys may
     be NULL.  The sorted rows are written to the shared work folder, so that the
-    ranges stay as they are when an executor is lost.  A name ``_range`` is
-    taken.  An empty table stays empty.
+    ranges stay as they are when an executor is lost.  Names that start with
+    ``_range``, ``_same_`` or ``_more_`` are taken.  An empty table stays empty.
     """
     spark = rows.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,11 +31,11 @@ def totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     # One row for each key and range: a key has at most as many as there are ranges.
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     per_range = dealt.groupBy(*keys, "_range").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    offsets = per_range.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("_range").alias("_of"),
-                               *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in sums))
+    offsets = per_range.select(*(F.col(k).alias(f"_same_{k}") for k in keys), F.col("_range").alias("_same_range"),
+                               *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_more_{name}") for name in sums))
     within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = dealt.select("*", *(F.coalesce(F.sum(value).over(within), F.lit(0)).alias(name) for name, value in sums.items()))
-    same = F.col("_range") == F.col("_of")
+    same = F.col("_range") == F.col("_same_range")
     for key in keys:
-        same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
-    return summed.join(offsets, same).select(*rows.columns, *((F.col(name) + F.col(f"_{name}")).alias(name) for name in sums))
+        same &= F.col(key).eqNullSafe(F.col(f"_same_{key}"))
+    return summed.join(offsets, same).select(*rows.columns, *((F.col(name) + F.col(f"_more_{name}")).alias(name) for name in sums))

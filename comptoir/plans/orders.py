@@ -172,6 +172,11 @@ def order_state_sales_export(spark: SparkSession, folder: str, path: str | None
     return export_state_sales(spark, state_sales(spark, folder), target, single_file)
 
 
+def order_state_sales_parallel_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The same rows as a CSV set that every task writes its own file of, for large volumes."""
+    return order_state_sales_export(spark, folder, path or run_dir(spark, "order_state_sales_parallel_export"), single_file=False)
+
+
 STATE_SALES_SQL = """
 SELECT l.orderlineid, h.zipcode, h.state, p.PRODUCTGROUPNAME,
        CAST(sum(CAST(round(l.numunits * l.totalprice, 3) AS DECIMAL(38,3)))
@@ -316,6 +321,36 @@ SELECT paymenttype, count(*) AS header_rows, count(DISTINCT orderid) AS orders,
 FROM order_headers GROUP BY paymenttype
 """
 
+#: Columns of each level of the sales report.
+SUBTOTAL_LEVELS = (("state", "city", "order_month"), ("state", "city"), ("state", "order_month"), ("state",), ("order_month",), ())
+
+
+def order_sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and lines by state, city and month, with all subtotals and the grand total.
+
+    The orders are read and joined once, down to one row for each state, city
+    and month; all levels are made of these rows.  level tells a subtotal from
+    a NULL in the data.
+    """
+    keys = list(SUBTOTAL_LEVELS[0])
+    month = F.trunc(F.col("orderdate").cast("date"), "month").alias("order_month")
+    finest = header_rollup(*load_orders(spark, folder), ["state", "city", month], lines_out="lines", exact=True)
+    marks = {sum((key not in level) << place for place, key in enumerate(reversed(keys))): level for level in SUBTOTAL_LEVELS}
+    totals = finest.groupingSets(SUBTOTAL_LEVELS, *keys).agg(
+        F.grouping_id().alias("mark"), F.sum("sales").cast("double").alias("sales"), F.sum("lines").alias("lines"))
+    names = {mark: ",".join(level).replace("order_month", "month") or "total" for mark, level in marks.items()}
+    level = F.element_at(F.create_map(*(F.lit(x).cast("long" if isinstance(x, int) else "string") for pair in names.items() for x in pair)), F.col("mark"))
+    return totals.select(level.alias("level"), *keys, "sales", "lines")
+
+
+ORDER_SALES_SUBTOTALS_SQL = _DETAIL_AMOUNTS_CTE + """, m AS (SELECT *, CAST(date_trunc('month', orderdate) AS DATE) AS order_month FROM d)
+SELECT CASE grouping(state, city, order_month) WHEN 0 THEN 'state,city,month' WHEN 1 THEN 'state,city' WHEN 2 THEN 'state,month'
+            WHEN 3 THEN 'state' WHEN 6 THEN 'month' ELSE 'total' END AS level,
+       state, city, order_month, CAST(sum(CAST(amount AS DECIMAL(38,3))) AS DOUBLE) AS sales, count(*) AS lines
+FROM m GROUP BY GROUPING SETS ((state, city, order_month), (state, city), (state, order_month), (state), (order_month), ())
+HAVING count(*) > 0
+"""
+
 # ------------------------------------------------------------ line checks
 
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:

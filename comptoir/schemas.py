@@ -77,6 +77,15 @@ PHONE_BOOK_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
 ])
 
+EVENT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "invoice_lines": INVOICE_SCHEMA,
     "order_headers": ORDER_HEADER_SCHEMA,
@@ -85,4 +94,5 @@ TABLE_SCHEMAS = {
     "addresses": ADDRESS_SCHEMA,
     "text_lines": TEXT_LINE_SCHEMA,
     "phone_book": PHONE_BOOK_SCHEMA,
+    "events": EVENT_SCHEMA,
 }

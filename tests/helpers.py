@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["invoice_lines", "order_headers", "order_lines", "products", "addresses",
-          "text_lines", "phone_book"]
+          "text_lines", "phone_book", "events"]
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from comptoir.plans import addresses, invoices, orders, phones, products, storage, text
+from comptoir.plans import addresses, articles, customers, events, invoices, orders, phones, products, sales_load, storage, text
 from tests.helpers import compare, data_root, duck, rows_of_duck, rows_of_spark, sf_folder
 
 CASES = {
@@ -43,6 +43,16 @@ CASES = {
     "payment_type_mix": (orders.payment_type_mix, orders.PAYMENT_TYPE_MIX_SQL),
     "monthly_order_sales": (orders.monthly_order_sales, orders.MONTHLY_ORDER_SALES_SQL),
     "customer_order_totals": (orders.customer_order_totals, orders.CUSTOMER_ORDER_TOTALS_SQL),
+    "order_state_sales_parallel_export": (orders.order_state_sales_parallel_export, orders.STATE_SALES_SQL),
+    "order_sales_subtotals": (orders.order_sales_subtotals, orders.ORDER_SALES_SUBTOTALS_SQL),
+    "order_sales_load": (sales_load.order_sales_load, sales_load.ORDER_SALES_LOAD_SQL),
+    "return_purchase_matches": (customers.return_purchase_matches, customers.RETURN_PURCHASE_MATCHES_SQL),
+    "customer_rfm_scores": (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "articles_bought_together": (articles.articles_bought_together, articles.ARTICLES_BOUGHT_TOGETHER_SQL),
+    "article_revenue_classes": (articles.article_revenue_classes, articles.ARTICLE_REVENUE_CLASSES_SQL),
+    "user_sessions": (events.user_sessions, events.USER_SESSIONS_SQL),
+    "user_purchase_funnel": (events.user_purchase_funnel, events.USER_PURCHASE_FUNNEL_SQL),
     "doubled_unit_lists": (orders.doubled_unit_lists, orders.DOUBLED_UNIT_LISTS_SQL),
     "word_count_export": (text.word_count_export, text.WORD_COUNT_SQL),
     "word_count_by_file": (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL),
