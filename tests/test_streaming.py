@@ -216,3 +216,27 @@ def test_no_arrivals_give_empty_totals(spark, tmp_out):
     landing = os.path.join(tmp_out, "landing")
     os.makedirs(landing)
     assert invoice_calendar_from_files(spark, landing).count() == invoice_file_union_counts(spark, landing).count() == 0
+
+
+def test_lines_and_headers_match_in_any_order_over_a_restart(spark, tmp_out):
+    from comptoir.schemas import ORDER_HEADER_SCHEMA, ORDER_LINE_SCHEMA
+    from comptoir.streaming.matching import read_order_matching, start_order_matching
+
+    lines, headers, matches, checkpoint = (os.path.join(tmp_out, d) for d in ("lines", "headers", "matches", "checkpoint"))
+
+    def arrive(line_rows, header_rows):
+        line = lambda number, order: (number, order, 7, None, None, 1.0, 2, 3.0)
+        header = lambda order, date: (order, 5, 6, date, "x", "NY", "1", "VI", 1.0, 1, 1)
+        spark.createDataFrame([line(*row) for row in line_rows], ORDER_LINE_SCHEMA).write.mode("append").parquet(lines)
+        spark.createDataFrame([header(*row) for row in header_rows], ORDER_HEADER_SCHEMA).write.mode("append").parquet(headers)
+        run_available(start_order_matching(spark, lines, headers, matches, checkpoint))
+        rows = read_order_matching(spark, lines, headers, matches).collect()
+        return sorted((row["status"], row["orderid"], row["orderlineid"] or 0, row["customerid"] or 0) for row in rows)
+
+    late = dt.datetime(1999, 1, 1)
+    assert arrive([(1, 10), (2, 11)], [(10, dt.datetime(2024, 1, 1)), (12, None)]) == [
+        ("header_only", 12, 0, 5), ("line_only", 11, 2, 0), ("matched", 10, 1, 5)]
+    # The late header and the late line find partners that came before the restart; repeated rows multiply.
+    assert arrive([(3, 12), (4, 13), (1, 10)], [(11, late)]) == [
+        ("line_only", 13, 4, 0), ("matched", 10, 1, 5), ("matched", 10, 1, 5), ("matched", 11, 2, 5), ("matched", 12, 3, 5)]
+    assert len(arrive([], [])) == 5
