@@ -10,6 +10,7 @@ one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from comptoir.functions.validation import lenient_int
 from comptoir.operators.dedup import copies_report, drop_copies
 from comptoir.operators.ordering import sort_desc, top_k
 from comptoir.schemas import INVOICE_FILE_SCHEMA, INVOICE_SCHEMA
-from comptoir.tables import read_table
+from comptoir.tables import read_table, written
 
 INVOICE_COLUMNS = [f.name for f in INVOICE_SCHEMA.fields]
 ENRICHED_COLUMNS = [
@@ -402,12 +403,10 @@ FROM invoice_lines GROUP BY CustomerID
 def union_counts(union: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Rows per file and in the whole union, on every file's row.
 
-    Both counts combine map-side; the union total is one row, put on every
-    file's row as a scalar subquery.
+    The files are read once: the union's total adds up the counts of the files.
     """
-    per_file = union.groupBy(file_column).agg(F.count(F.lit(1)).alias("file_rows"))
-    total = union.agg(F.count(F.lit(1)).alias("union_rows"))
-    return per_file.withColumn("union_rows", total.scalar())
+    per_file = written(union.groupBy(file_column).agg(F.count(F.lit(1)).alias("file_rows")), "file_counts")
+    return per_file.withColumn("union_rows", per_file.agg(F.sum("file_rows")).scalar())
 
 
 def invoice_file_union_counts(spark: SparkSession, paths) -> DataFrame:
@@ -474,11 +473,11 @@ def land_invoice_files(spark: SparkSession, landing: str, table: str, multi_line
     return spark.read.schema(INVOICE_SCHEMA).parquet(table)
 
 
-def infer_invoice_files(spark: SparkSession, pattern: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Daily invoice files matching ``pattern`` with column types inferred from the text."""
-    from comptoir.sources.files import scan_csv_glob
+def infer_invoice_files(spark: SparkSession, files: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
+    """Daily invoice files of a folder pattern or an explicit list, with column types inferred from the text."""
+    from comptoir.sources.files import scan_csv_inferred
 
-    return scan_csv_glob(spark, pattern, sampling_ratio=sampling_ratio)
+    return scan_csv_inferred(spark, files, sampling_ratio=sampling_ratio)
 
 
 # -------------------------------------------------------------- data quality

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,14 +39,6 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexist
      .options(**csv_write_options(sep)).csv(path))
 
 
-def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists",
-                     options: Mapping[str, str] | None = None) -> None:
-    """Write ``df`` as one part file of ``fmt``; only the final write runs in one task."""
-    opts = dict(csv_write_options()) if fmt == "csv" else {}
-    opts.update(options or {})
-    df.repartition(1).write.mode(mode).format(fmt).options(**opts).save(path)
-
-
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a CSV dataset written by this module with its declared schema."""
     return spark.read.schema(schema).options(**csv_read_options(sep=sep)).csv(path)
@@ -158,21 +149,3 @@ def sink_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str]
      .options(url=url, dbtable=table, batchsize=str(batch_size),
               **{k: str(v) for k, v in (properties or {}).items()})
      .save())
-
-
-class cached_reuse:
-    """Keep a table for several consumers, then release it.
-
-    ``with cached_reuse(tokens) as t: ...`` persists (memory, spilling to
-    disk) on entry and unpersists on exit.
-    """
-
-    def __init__(self, df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-        self.df = df
-        self.level = level
-
-    def __enter__(self) -> DataFrame:
-        return self.df.persist(self.level)
-
-    def __exit__(self, *exc) -> None:
-        self.df.unpersist()

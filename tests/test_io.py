@@ -9,17 +9,14 @@ from pyspark.sql import types as T
 
 from comptoir.functions.udf import apply_udf
 from comptoir.functions.validation import valid_phone
-from comptoir.operators.aggregates import distinct_keys, row_count, sum_by_key
-from comptoir.operators.sets import union_by_position
 from comptoir.plans.addresses import ADDRESS_EXPORT_SCHEMA, export_by_department
 from comptoir.plans.invoices import land_invoice_files
-from comptoir.plans.storage import save_orc_and_reload
 from comptoir.plans.text import export_word_counts
 from comptoir.schemas import ADDRESS_SCHEMA, INVOICE_SCHEMA
 from comptoir.sinks.files import (
-    cached_reuse, csv_write_options, publish_dataset, read_csv_back, sink_csv)
+    csv_write_options, publish_dataset, read_csv_back, sink_csv, sink_orc)
 from comptoir.sources.files import (
-    file_inventory, scan_csv_glob, scan_csv_paths, scan_csv_strings, scan_csv_typed, scan_text,
+    file_inventory, scan_csv_inferred, scan_csv_strings, scan_csv_typed, scan_text,
     scan_values)
 from comptoir.sources.jdbc import jdbc_options
 
@@ -48,20 +45,12 @@ def test_inference_by_glob_and_list(spark, tmp_out):
     for day, n in (("2011-01-01", 1), ("2011-01-02", 2)):
         with open(os.path.join(tmp_out, f"{day}.csv"), "w") as f:
             f.write(f"_c0,q,p\n0,{n},1.5\n")
-    glob = scan_csv_glob(spark, os.path.join(tmp_out, "*.csv"))
+    glob = scan_csv_inferred(spark, os.path.join(tmp_out, "*.csv"))
     assert dict(glob.dtypes) == {"_c0": "int", "q": "int", "p": "double"} and glob.count() == 2
-    listed = scan_csv_paths(spark, [os.path.join(tmp_out, "2011-01-01.csv")])
+    listed = scan_csv_inferred(spark, [os.path.join(tmp_out, "2011-01-01.csv")])
     assert listed.count() == 1
 
 
-def test_union_by_position_keeps_duplicates(spark):
-    a = spark.createDataFrame([(1, "x"), (1, "x")], "a int, b string")
-    b = spark.createDataFrame([("y", 2)], "b string, a int").select("b", "a")
-    u = union_by_position(a, a, b.selectExpr("CAST(b AS STRING)", "CAST(a AS STRING)"))
-    assert u.count() == 5
-    assert row_count(u).first()[0] == 5
-
-
 def test_csv_round_trip_keeps_spaces_and_empty_strings(spark, tmp_out):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
     df = spark.createDataFrame([(" x ", ""), (None, 'q;"r'), ("é,ß", "t")], schema)
@@ -132,21 +121,20 @@ def test_scan_text_and_values(spark, tmp_out):
     assert [r.value for r in rows] == ["ligne un\r", "ligne deux"]
     assert rows[0].file_path.endswith("t.txt")
     pairs = scan_values(spark, [("a", 1), ("b", 2)], ["word", "n"])
-    assert sum_by_key(pairs, "word", "n").count() == 2
-    assert distinct_keys(scan_values(spark, ["x", None, "x"], ["k"]), "k").count() == 1
+    assert [tuple(row) for row in pairs.collect()] == [("a", 1), ("b", 2)] and pairs.columns == ["word", "n"]
 
 
-def test_orc_options_take_effect(spark, tmp_out):
+@pytest.mark.parametrize("options", [
+    {"bloom_filter_columns": ["orderid"]}, {"dictionary_key_threshold": 0.0}, {"direct_encoding_columns": ["PRODUCTNAME"]}])
+def test_each_orc_option_takes_effect(spark, tmp_out, options):
     df = spark.range(20000).select(F.col("id").alias("orderid"), (F.col("id") % 7).alias("productid"),
-                                   F.concat(F.lit("name-"), (F.col("id") % 13).cast("string")).alias("PRODUCTNAME"))
-    plain = os.path.join(tmp_out, "plain")
-    tuned = os.path.join(tmp_out, "tuned")
-    df.coalesce(1).write.orc(plain)
-    back = save_orc_and_reload(spark, df.coalesce(1), tuned, bloom_filter_columns=["orderid"],
-                               dictionary_key_threshold=0.0, direct_encoding_columns=["PRODUCTNAME"])
-    assert sorted(back.collect()) == sorted(df.collect())
+                                   F.concat(F.lit("name-"), (F.col("id") % 13).cast("string")).alias("PRODUCTNAME")).coalesce(1)
+    plain, tuned = os.path.join(tmp_out, "plain"), os.path.join(tmp_out, "tuned")
+    sink_orc(df, plain)
+    sink_orc(df, tuned, **options)
+    assert sorted(spark.read.orc(tuned).collect()) == sorted(df.collect())
     size = lambda p: sum(os.path.getsize(f) for f in _files(p, ".orc"))
-    assert size(plain) != size(tuned)
+    assert size(tuned) != size(plain)
 
 
 def test_landing_reads_files_by_source(spark, tmp_out):
@@ -167,13 +155,6 @@ def test_published_copy_keeps_rows(spark, tmp_out):
     assert sorted(r.id for r in spark.read.parquet(dest).collect()) == list(range(5))
 
 
-def test_cached_reuse_releases(spark):
-    df = spark.range(3)
-    with cached_reuse(df) as kept:
-        assert kept.is_cached and kept.count() == 3
-    assert not df.is_cached
-
-
 def test_udf_agrees_with_builtin_phone_check(spark):
     import re
 

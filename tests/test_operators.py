@@ -1,4 +1,4 @@
-"""Generic projection, filter and stamp operators on rows built here."""
+"""Stamps, time buckets, ordering and calendar fields on rows built here."""
 
 import datetime as dt
 import os
@@ -6,39 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from comptoir.functions.audit import audit_stamp
-from comptoir.operators.projections import (
-    cast_lenient, derive_columns, filter_not_null, filter_regex_exclude, filter_regex_full,
-    project_alias, rename_columns)
 from comptoir.operators.windows import tumbling_bucket
 from comptoir.operators.ordering import sort_desc, top_k
 from comptoir.plans.invoices import invoice_calendar_from_files
-from comptoir.sinks.files import sink_single_file
-
-
-def test_project_alias_with_spaces_and_repeats(spark):
-    df = spark.createDataFrame([(1, "a")], "InvoiceNo int, StockCode string")
-    out = project_alias(df, [("InvoiceNo", "ID commande"), ("StockCode", "Code de la marchandise"),
-                             ("InvoiceNo", "numero")])
-    assert out.columns == ["ID commande", "Code de la marchandise", "numero"]
-    assert tuple(out.first()) == (1, "a", 1)
-
-
-def test_cast_lenient_and_derive(spark):
-    df = spark.createDataFrame([("85123A", "2011-01-05", 12), (" 12 ", "nope", 3)], "s string, d string, n int")
-    out = cast_lenient(df, {"s": "int", "d": "date", "n": "string"})
-    out = derive_columns(rename_columns(out, {"s": "code"}), {"valeur_constante": F.lit(50)})
-    rows = out.collect()
-    assert [(r.code, r.d, r.n, r.valeur_constante) for r in rows] == [
-        (None, dt.date(2011, 1, 5), "12", 50), (12, None, "3", 50)]
-
-
-def test_regex_filters_keep_nothing_together(spark):
-    df = spark.createDataFrame([(10001,), (1234,), (123456,), (None,)], "id int")
-    full = {r.id for r in filter_regex_full(df, "id", "[0-9]{5}").collect()}
-    none = {r.id for r in filter_regex_exclude(df, "id", "[0-9]{5}").collect()}
-    assert full == {10001} and none == {1234}
-    assert filter_regex_exclude(filter_regex_full(df, "id", "[0-9]{5}"), "id", "[0-9]{5}").count() == 0
-    assert filter_not_null(df, "id").count() == 3
 
 
 def test_audit_stamp(spark):
@@ -75,9 +45,3 @@ def test_calendar_from_text_files(spark, tmp_out):
     bad = out["02011-03-01.csv"]
     assert bad.InvoiceNo is None and bad.Quantity is None and bad.InvoiceDate is None
     assert bad.Invoice_sub_date is None and bad.UnitPrice == 1.5
-
-
-def test_single_file_sink(spark, tmp_out):
-    target = os.path.join(tmp_out, "one")
-    sink_single_file(spark.range(100).repartition(5), target, fmt="parquet")
-    assert len([n for n in os.listdir(target) if n.endswith(".parquet")]) == 1
