@@ -9,6 +9,7 @@ are packed again.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from bisect import bisect_left, insort
 
@@ -26,6 +27,13 @@ TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@functools.cache
+def _ids_of_pieces(tokenizer: str) -> tokens.Pieces:
+    """Ids of space-separated pieces as bytes; a Python worker keeps them from task to task."""
+    encode = tokens.lower_case_ids(tokens.load(tokenizer))
+    return tokens.Pieces(lambda piece: np.array(encode(piece), "<u4").tobytes())
+
+
 def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Encode every document, end it with ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
@@ -36,9 +44,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, en
     """
 
     def make():
-        encoder = tokens.load(tokenizer)
-        encode = tokens.lower_case_ids(encoder)
-        ids_of = tokens.Pieces(lambda piece: np.array(encode(piece), "<u4").tobytes())
+        ids_of = _ids_of_pieces(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
 
         def step(part):

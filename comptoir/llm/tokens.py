@@ -14,8 +14,9 @@ from collections.abc import Callable
 #: Entries a cache of pieces holds before it starts anew.
 CACHED_PIECES = 500_000
 #: A Latin word and the ASCII punctuation after it, which are always split from each other.
-_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_WORD_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\\[-`{-~]+)")
+#: Not with a dotted capital I, whose dot becomes a mark of its own in lower case.
+_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+_WORD_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\\[-`{-~]+)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -127,6 +127,13 @@ def test_packing_keeps_every_id_in_gapless_sequences(documents):
     assert (packed["offset"] == ends.groupby(packed["sequence_id"]).shift(fill_value=0)).all() and ends.max() <= 4096
 
 
+def test_ids_of_odd_letters_are_those_of_the_tokenizer():
+    path = tokenizer_path("word_bpe_49k.json")
+    encoder = Tokenizer.from_file(path)
+    for piece in ("TARİHİ.", "İ!", "ı.", "Į,", "ŒUVRE.", "Straße)", "ĲSSEL-", "don't", "ǅ."):
+        assert np.frombuffer(packing._ids_of_pieces(path)[piece], "<u4").tolist() == encoder.encode(piece, add_special_tokens=False).ids
+
+
 def test_packing_over_many_groups_is_near_the_bound(spark):
     lengths = np.random.default_rng(1).integers(1, 1500, 6000)
     pieces = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
