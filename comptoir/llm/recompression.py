@@ -182,7 +182,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     key = "doc long, check int"
     docs = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), F.hash("text").alias("check"), "text")
-    marks = map_slices(docs.select(*DOC, "text"), "text", f"{key}, windows long, name long, whole long", _find_landmarks)
+    marks = written(map_slices(docs.select(*DOC, "text"), "text", f"{key}, windows long, name long, whole long", _find_landmarks), "marks")
     names = marks.groupBy("name").count().where("count > 1").select("name")
     shared = written(marks.join(names, "name", "left_semi"), "landmarks")
 
