@@ -10,6 +10,7 @@ are packed again.
 from __future__ import annotations
 
 import functools
+import struct
 import zlib
 from bisect import bisect_left, insort
 
@@ -31,16 +32,21 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _ids_of_pieces(tokenizer: str) -> tokens.Pieces:
     """Ids of space-separated pieces as bytes; a Python worker keeps them from task to task."""
     encode = tokens.lower_case_ids(tokens.load(tokenizer))
-    return tokens.Pieces(lambda piece: np.array(encode(piece), "<u4").tobytes())
+
+    def as_bytes(piece: str) -> bytes:
+        ids = encode(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return tokens.Pieces(as_bytes)
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Encode every document, end it with ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
-    ``tokenizer`` is the path of a byte-level one that lower-cases.  A null or
-    empty text is the end id alone.  Returns doc_id, piece (from 0),
-    start and length in ids, and the CRC-32 of the ids as little-endian
-    unsigned 32-bit numbers.
+    ``tokenizer`` is the path of a byte-level one that lower-cases and drops
+    white space.  A null or empty text is the end id alone.  Returns doc_id,
+    piece (from 0), start and length in ids, and the CRC-32 of the ids as
+    little-endian unsigned 32-bit numbers.
     """
 
     def make():
@@ -50,7 +56,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, en
         def step(part):
             out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
             for doc_id, text in zip(part.column("doc_id").to_pylist(), texts(part)):
-                ids = b"".join(map(ids_of.__getitem__, text.split(" "))) + end
+                # A line break parts words as a space does, and neither is a token.
+                ids = b"".join(map(ids_of.__getitem__, text.replace("\n", " ").split(" "))) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     some = ids[start:start + 4 * capacity]
                     for name, value in zip(out, (doc_id, piece, start // 4, len(some) // 4, zlib.crc32(some))):

@@ -39,12 +39,13 @@ def lower_case_ids(encoder) -> Callable[[str], list[int]]:
     from tokenizers.pre_tokenizers import ByteLevel
 
     as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenize = encoder.model.tokenize
     shown = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x250)}
 
     def ids(piece: str) -> list[int]:
         word = piece.lower()
         if _WORD.fullmatch(word):
-            return [token.id for token in encoder.model.tokenize(word.translate(shown))]
+            return [token.id for token in tokenize(word if word.isascii() else word.translate(shown))]
         return encoder.encode(piece, add_special_tokens=False).ids
 
     return ids
@@ -68,7 +69,7 @@ class Pieces(dict):
         self.marks = Pieces(value_of) if lead else self
 
     def __missing__(self, piece: str):
-        if split := _WORD_AND_MARKS.fullmatch(piece):
+        if not piece.isalpha() and (split := _WORD_AND_MARKS.fullmatch(piece)):
             value = self[split[1]] + self.marks[split[2]]
         else:
             value = self.value_of(self.lead + piece)
