@@ -3,8 +3,10 @@
 Each node of a page is rated by its characters per tag, lowered by the share
 that lies in links.  The node whose children have the largest sum of densities
 holds the article.  Parts beside it belong to the same article if their
-paragraphs are of a similar length.  Names in class and id only mark
-candidates for removal: what holds the article, or has paragraphs like it, stays.
+paragraphs are of a similar length.  Forms, and elements whose class or id
+clearly names a comment, notice, advert or sidebar, are removed unless they hold
+the article.  Other names only mark candidates: what has paragraphs like the
+article's stays.  The work grows in proportion to the page, however malformed.
 """
 
 from __future__ import annotations
@@ -20,7 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from comptoir.llm.batches import map_slices, texts
 from comptoir.tables import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)[^>]*>", re.S)
+#: A comment, declaration or tag; one that never ends reaches to the end of the page.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=\s|/|$)", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -29,11 +34,14 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Parts of a page that are never its article.
 _NEVER = _RAW | {"head", "nav", "footer", "aside", "button", "select", "svg", "template", "object", "dialog", "menu"}
-#: Words in class and id that mark parts which may not belong to it.
+#: Words in class and id of parts that don't belong to the article, unless they hold it.
+_FOREIGN = re.compile(
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|adverts?|advertisements?|advertising|sponsored|sidebar|comments?|disqus|respond|cookie|gdpr|notice|"
+    r"popup|modal|newsletter|subscribe|subscription-form)(?![a-z])")
+#: Words in class and id of parts that may not belong to it.
 _MARKED = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|comments?|disqus|respond|cookies?|"
-    r"consent|notice|alert|popup|modal|newsletter|subscri\w*|social|share|sharing|related|recommend\w*|pagination|pager|"
-    r"masthead|toolbar|login|search)(?![a-z])")
+    r"(?<![a-z])(banner|sponsors?|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|footer|cookies|consent|alert|"
+    r"subscri\w*|social|share|sharing|related|recommend\w*|pagination|pager|masthead|toolbar|login|search)(?![a-z])")
 _MARKED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
 _IN_HEAD = _RAW | {"base", "link", "meta", "template"}
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
@@ -43,42 +51,50 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = {"p", "blockquote", "pre", "li", "td"}
 #: Entries of a menu are shorter on average.
 _MENU_CHARS = 20
-#: A start tag closes open elements of these names, up to the nearest of the containers.
-_CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
-           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+#: Stands for any open block but a paragraph.
+_ANY_BLOCK = "#block"
+#: A start tag closes an open element of these names, unless one of the containers was opened after it.
+_CLOSES = {"li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "tr": (("tr",), ("table",)),
+           "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "option": (("option",), ("select",))}
 
 
 class Node:
     """An element; ``parts`` are its texts and elements in order."""
 
-    __slots__ = ("name", "parent", "attributes", "parts", "dropped", "marked", "own", "chars", "tags", "link_chars", "link_tags", "headings",
+    __slots__ = ("name", "parent", "attributes", "parts", "inside", "dropped", "foreign", "marked", "own", "chars", "tags", "link_chars", "link_tags", "headings",
                  "run", "squares", "density", "total")
 
     def __init__(self, name: str, parent: Node | None = None, attributes: str = ""):
         self.name, self.parent, self.attributes = name, parent, attributes
         self.parts: list[str | Node] = []
-        self.dropped = self.marked = False
+        #: Whether the page itself says that this is in its article.
+        self.inside = parent is not None and (parent.inside or parent.name in ("article", "main"))
+        self.dropped = self.foreign = self.marked = False
         self.own = self.chars = self.tags = self.link_chars = self.link_tags = self.headings = self.run = self.squares = 0
         self.density = self.total = 0.0
         if parent is not None:
-            self._judge_names(parent)
+            self._judge_names()
 
-    def _judge_names(self, parent: Node) -> None:
+    def _judge_names(self) -> None:
         """Set whether the element is never text, or may not be."""
         name = self.name
-        self.dropped = name in _NEVER or name == "header" and not _within(parent, {"article", "main"})
-        self.marked = name == "form"
-        if self.dropped or not self.attributes or name in ("html", "body", "article", "main"):
+        self.dropped = name in _NEVER or name == "header" and not self.inside
+        self.foreign = name == "form"
+        if self.dropped or not self.attributes or name in ("html", "body", "main"):
             return
         for key, *values in _ATTRIBUTE.findall(self.attributes):
-            value = "".join(values).lower()
-            match key.lower():
+            key, value = key.lower(), "".join(values).lower()
+            if name == "article" and key not in ("class", "id"):
+                continue
+            match key:
                 # The id of a heading names its subject.
-                case "class" | "id" if name not in _HEADINGS and _MARKED.search(value.replace("_", "-")):
-                    self.marked = True
+                case "class" | "id" if name not in _HEADINGS:
+                    value = value.replace("_", "-")
+                    self.foreign |= _FOREIGN.search(value) is not None
+                    self.marked |= name != "article" and _MARKED.search(value) is not None
                 case "role":
                     self.dropped |= value in _MARKED_ROLES
-                    self.marked |= value == "form"
+                    self.foreign |= value == "form"
                 case "hidden":
                     self.dropped = True
                 case "aria-hidden":
@@ -102,19 +118,46 @@ class Node:
         return next(("".join(values) for key, *values in _ATTRIBUTE.findall(self.attributes) if key.lower() == "class"), "")
 
 
-def _within(node: Node | None, names: set[str]) -> bool:
-    while node is not None:
-        if node.name in names:
-            return True
-        node = node.parent
-    return False
+class _Open:
+    """The open elements, outermost first, and where those of each name stand."""
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = {}
+
+    def last(self, *names: str) -> int:
+        """Place of the innermost element of these names; 0, the root's, if none is open."""
+        return max((places[-1] for name in names if (places := self.places.get(name))), default=0)
+
+    def push(self, node: Node) -> None:
+        for name in self._names(node):
+            self.places.setdefault(name, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it; the root stays open."""
+        while len(self.nodes) > max(place, 1):
+            for name in self._names(self.nodes.pop()):
+                self.places[name].pop()
+
+    def close_before(self, names: tuple[str, ...], containers: tuple[str, ...]) -> None:
+        """Close the innermost element of ``names`` if no container is open within it."""
+        place = self.last(*names)
+        if place > self.last(*containers):
+            self.close(place)
+
+    @staticmethod
+    def _names(node: Node) -> tuple[str, ...]:
+        return (node.name, _ANY_BLOCK) if node.name in _BLOCKS and node.name != "p" else (node.name,)
 
 
 def parse(source: str) -> Node:
     """The elements of a page; end tags may be missing or wrong."""
-    root = now = Node("html")
+    root = Node("html")
+    still_open = _Open(root)
     at = 0
     while tag := _TOKEN.search(source, at):
+        now = still_open.nodes[-1]
         if tag.start() > at:
             now.parts.append(source[at:tag.start()])
         at = tag.end()
@@ -122,41 +165,29 @@ def parse(source: str) -> Node:
             continue
         name = tag[2].lower()
         if tag[1]:
-            node: Node | None = now
-            while node is not None and node.name != name:
-                node = node.parent
-            if node is not None and node.parent is not None:
-                now = node.parent
+            if place := still_open.last(name):
+                still_open.close(place)
             continue
         if name == "html":
             continue
         if name == "body" or now.name == "head" and name not in _IN_HEAD:
-            now = root
+            still_open.close(0)
         if name in _BLOCKS:
-            now = _closed(now, {"p"}, _BLOCKS - {"p"})
+            still_open.close_before(("p",), (_ANY_BLOCK,))
         if name in _CLOSES:
-            now = _closed(now, *_CLOSES[name])
+            still_open.close_before(*_CLOSES[name])
+        now = still_open.nodes[-1]
         node = Node(name, now, tag[3])
         now.parts.append(node)
         if name in _RAW:
-            end = re.compile(f"</{re.escape(name)}(?=[\\s/>])[^>]*>", re.I).search(source, at)
+            end = re.compile(f"</{re.escape(name)}(?=[\\s/>])[^>]*+(?:>|\\Z)", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in _VOID:
-            now = node
-    now.parts.append(source[at:])
+            still_open.push(node)
+    still_open.nodes[-1].parts.append(source[at:])
     return root
 
 
-def _closed(now: Node, names: set[str], containers: set[str]) -> Node:
-    """Where a new element goes after the nearest open one of ``names`` is closed."""
-    node: Node | None = now
-    while node is not None and node.name not in containers:
-        if node.name in names and node.parent is not None:
-            return node.parent
-        node = node.parent
-    return now
-
-
 def _nodes(root: Node) -> list[Node]:
     """All nodes that aren't dropped, parents first."""
     found = [root]
@@ -165,11 +196,39 @@ def _nodes(root: Node) -> list[Node]:
     return found
 
 
+def _drop_foreign(root: Node) -> None:
+    """Drop the comments, notices, adverts, sidebars and forms of a page, but for those around its article; also sets ``own``."""
+    nodes = _nodes(root)
+    #: The outermost foreign element that each node is in.
+    outer: dict[Node, Node | None] = {}
+    size: dict[Node | None, int] = {None: 0}
+    paragraphs = False
+    for node in nodes:
+        node.own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        outer[node] = outer.get(node.parent) or (node if node.foreign and not _in_sentence(node) else None)
+        if node.name != "a":
+            size[outer[node]] = size.get(outer[node], 0) + node.own
+        paragraphs |= outer[node] is None and node.name in _PARAGRAPHS - {"li", "td"} and node.own > 0
+    named = [node for node in nodes if node.name in ("article", "main") and not node.foreign] or [node for node in nodes if node.name == "h1"]
+    around: Node | None = None
+    if named:
+        around = named[0] if all(outer[node] for node in named) else None
+    elif not paragraphs and len(size) > 1:
+        # Without any paragraph elsewhere, the largest of them is the page itself.
+        largest = max((node for node in size if node), key=lambda node: size[node])
+        around = largest if size[largest] > 10 * size[None] else None
+    while around is not None:
+        around.foreign = False
+        around = around.parent
+    for node in nodes:
+        node.dropped |= node.foreign and not _in_sentence(node)
+
+
 def _rate(root: Node) -> list[Node]:
     """Set the densities, and the sum of those of its children for each node."""
+    _drop_foreign(root)
     nodes = _nodes(root)
     for node in reversed(nodes):
-        node.own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
         node.chars += node.own
         node.run += node.own
         node.headings += node.name in _HEADINGS
@@ -205,11 +264,13 @@ def _rate(root: Node) -> list[Node]:
 
 def _blocks(parts: Iterable[Node | str], paragraph: float) -> Iterator[str]:
     """Texts of the blocks of an article, in order; ``\\0`` stands between them."""
-    waiting = [*parts][::-1]
+    waiting: list[Node | str | None] = [*parts][::-1]
     headed = False
     while waiting:
         part = waiting.pop()
-        if isinstance(part, str):
+        if part is None:  # the end of a heading
+            headed = True
+        elif isinstance(part, str):
             headed = headed and not part.strip("\0 \t\r\n\f")
             yield html.unescape(part)
         elif part.name in ("br", "hr", "wbr"):
@@ -217,8 +278,8 @@ def _blocks(parts: Iterable[Node | str], paragraph: float) -> Iterator[str]:
         elif part.dropped or part.marked and not _in_sentence(part) and not _is_alike(part, paragraph / 2) or not headed and _is_menu(part):
             continue
         elif part.name in _HEADINGS:
-            yield from ("\0", *_blocks(part.parts, paragraph), "\0")
-            headed = True
+            headed = False
+            waiting += [None, "\0", *part.parts[::-1], "\0"]
         else:
             block = part.name in _BLOCKS
             yield "\0" * block
@@ -227,7 +288,7 @@ def _blocks(parts: Iterable[Node | str], paragraph: float) -> Iterator[str]:
 
 def _in_sentence(node: Node) -> bool:
     """Whether an element is a piece of running text, such as a word in italics."""
-    return node.name not in _BLOCKS and (node.parent.own > 0 or node.name != "a" and (
+    return node.name not in _BLOCKS and node.parent is not None and (node.parent.own > 0 or node.name != "a" and (
         node.parent.name not in _BLOCKS or node.parent.name in _PARAGRAPHS | _HEADINGS))
 
 
@@ -252,7 +313,7 @@ def _article(nodes: list[Node]) -> Node:
         return body
     # Text around a short heading or a single paragraph belongs to the same article.
     while article.parent is not None and article.name not in ("article", "main", "body") and (
-            article.name not in _BLOCKS or article.name in _PARAGRAPHS | {"ul", "ol"} or _within(article.parent, {"article", "main"})):
+            article.name not in _BLOCKS or article.name in _PARAGRAPHS | {"ul", "ol"} or article.inside):
         article = article.parent
     if article.name not in ("article", "main"):
         rivals = _unmarked(body, article)

@@ -1,5 +1,6 @@
 """Main texts of pages, and repaired conversations.  All pages and turns are made up for the tests."""
 
+import time
 from itertools import product
 
 import pytest
@@ -47,6 +48,26 @@ def test_names_only_mark_candidates(start, end):
     assert found == [*[LONG.strip()] * 3, "Search engines", "One marked word.", "Related work", *[LONG.strip()] * 2]
 
 
+@pytest.mark.parametrize("extra", [
+    "<div class=comments>{}</div>", "<section id='comments'><article class=comment>{}</article></section>", "<div id='cookie-notice'>{}</div>",
+    "<div class='ad-slot'>{}</div>", "<form>{}</form>", "<div class='page-sidebar'>{}</div>", "<div class='newsletter'>{}</div>"])
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div class=post>", "</div>")])
+def test_boilerplate_goes_however_long_it_is(extra, start, end):
+    other = extra.format(paragraphs(6, "Nobody wrote this as a part of the article, long as it may be. " * 6))
+    body = f"<h1>Title</h1>{paragraphs(3)}"
+    for page in (f"<body>{start}{body}{other}{end}</body>", f"<body>{start}{body}{end}{other}</body>", f"<body>{other}{start}{body}{end}</body>"):
+        assert main_text(page).split("\n\n") == ["Title", *[LONG.strip()] * 3]
+
+
+@pytest.mark.parametrize("page", [
+    "<h2>x" * 20_000, "<a " * 100_000, "<b>" * 50_000 + "</i>" * 50_000, "<!" * 100_000, "<script></script " * 50_000, "<a b=\"" * 50_000 + "<a b='" * 50_000,
+    "<div class=ad>" * 20_000 + "x", "<header>" * 20_000 + "x", "<p>" + "<b class=ad>x</b>" * 20_000, "<article><div>" * 10_000 + "x"])
+def test_malformed_pages_take_linear_time(page):
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 5
+
+
 def test_a_long_advertisement_beside_a_short_article():
     assert main_text(f"<body><div class=ad>{LONG}</div><article><h1>Title</h1><p>Short.</article>") == "Title\n\nShort."
 
