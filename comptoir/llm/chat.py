@@ -8,6 +8,8 @@ before, get another role, or have an empty turn put before them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ MERGE, RELABEL, INSERT = 1, 3, 4
 #: Other names for the roles.
 SAME_ROLE = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "ai": "assistant",
              "developer": "system"}
+#: What would read as the start of a turn.  In a text it gets a backslash, and one more if it has some, so that it can be undone.
+_ROLE_MARK = re.compile(rf"<(\\*)\|(?=(?:{'|'.join(ROLES)})\|>)")
 
 
 def repair(roles: list[str | None]) -> tuple[int, list[tuple[str, str]]]:
@@ -65,10 +69,14 @@ def repair(roles: list[str | None]) -> tuple[int, list[tuple[str, str]]]:
 
 
 def render(turns: list[tuple[str | None, str | None]]) -> tuple[str, int, int]:
-    """The repaired conversation as text, its cost and its number of turns."""
+    """The repaired conversation as text, its cost and its number of turns.
+
+    Role marks within a text are written ``<\\|role|>``, so that no text can
+    pass for another turn.
+    """
     known = [None if role is None else SAME_ROLE.get(role.strip().lower(), role.strip().lower()) for role, _ in turns]
     cost, steps = repair(known)
-    texts = iter(text or "" for _, text in turns)
+    texts = iter(_ROLE_MARK.sub(r"<\1\\|", text or "") for _, text in turns)
     said: list[tuple[str, list[str]]] = []
     for kind, role in steps:
         if kind == "merge":

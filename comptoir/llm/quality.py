@@ -82,6 +82,11 @@ class Discriminant:
         logs = np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
         return cls(means, np.linalg.inv(factors), np.log(counts / counts.sum()) - logs)
 
+    @classmethod
+    def undecided(cls) -> Discriminant:
+        """Two equal classes: every text scores 0.5."""
+        return cls(np.zeros((2, STATISTICS)), np.zeros((2, STATISTICS, STATISTICS)), np.zeros(2))
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Score from 0 to 1: over 0.5 where the second class is likelier.
 
@@ -110,8 +115,8 @@ def document_statistics(documents: DataFrame) -> DataFrame:
 def learn(statistics: DataFrame, labels: DataFrame) -> Discriminant:
     """Fit the classes of ``labels.quality`` on all labelled documents but the held-out ones.
 
-    Each task sends sums only.  Labels other than 0 and 1 are left out; both
-    classes must occur.
+    Each task sends sums only.  Labels other than 0 and 1 are left out.  Unless
+    both classes occur, nothing tells them apart and every text scores 0.5.
     """
     labelled = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
     rows = statistics.where(~held_out()).join(labelled, "doc_id").select("quality", "x")
@@ -135,7 +140,7 @@ def learn(statistics: DataFrame, labels: DataFrame) -> Discriminant:
         totals[row.place] = row.total
     totals = totals.reshape(2, width)
     if not totals[:, 0].all():
-        raise ValueError("labels of both qualities are needed, outside the held-out documents")
+        return Discriminant.undecided()
     return Discriminant.fit(totals[:, 0], totals[:, 1:1 + STATISTICS],
                             totals[:, 1 + STATISTICS:].reshape(2, STATISTICS, STATISTICS))
 
@@ -151,7 +156,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns per row doc_id, held_out, score (0 to 1, higher is better) and
     predicted (1 from 0.5 on).  Null and empty texts are scored as texts
-    without words.  Only the text decides; other columns are ignored.
+    without words.  Only the text decides; other columns are ignored.  Without
+    labels of both qualities every score is 0.5; no documents give no rows.
     """
     statistics = _stored_statistics(documents)
     model = learn(statistics, labels)
@@ -164,7 +170,10 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are predicted to be of good quality, with all their columns."""
+    """The documents that are predicted to be of good quality, with all their columns.
+
+    Without labels of both qualities, all documents stay.
+    """
     model = learn(_stored_statistics(documents), labels)
 
     def make():

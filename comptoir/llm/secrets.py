@@ -5,15 +5,17 @@ probabilistic automaton is inferred from them (ALERGIA: states of the prefix
 tree are merged while their frequencies are statistically compatible), and one
 more from other tokens, without those in the format of a credential.  A token
 that no pattern covers is a secret too if a credential automaton explains it far
-better than the ordinary one, and about as well as real credentials.  Tokens
-without a digit are mostly words, so they are judged apart from the others.
+better than the ordinary one, and about as well as real credentials.  So are
+its parts between signs, such as a key at the end of an address.  Tokens without
+a digit are mostly words, so they are judged apart from the others.  Labelled
+values without a letter teach no format: it would be that of any date or number.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ _HEX = re.compile("[0-9a-f]{24,}")
 #: Tokens with a digit are scored from this length on, or from that of the shortest labelled value.
 LONG = 16
 _DIGIT = re.compile("[0-9]")
+#: Signs within tokens, from those that part them most clearly; what stands between is judged by itself too.
+_SIGNS = [re.compile(signs) for signs in ("=", "/", "[+_.-]")]
 
 #: Distinct labelled values of each kind, and ordinary tokens, that automata are learned from.
 SAMPLE = 400
@@ -51,7 +55,7 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def other_tokens(text: str, spans: list[tuple[int, int, int, str]], digits: int = LONG, letters: int | None = None) -> list[tuple[int, str]]:
-    """Start and value of tokens that overlap no span, without a full stop at their end.
+    """Start and value of tokens that overlap no span, without a full stop at their end, each followed by its parts.
 
     ``digits`` is the least length of those with a digit, and ``letters`` of
     the others, which are left out without it.  ``spans`` are sorted by start.
@@ -62,13 +66,28 @@ def other_tokens(text: str, spans: list[tuple[int, int, int, str]], digits: int
             covered = max(covered, spans[at][2])
             at += 1
         if match.start() >= covered:
-            value = match[0].rstrip(".")
-            least = digits if _DIGIT.search(value) else letters
-            if least is not None and len(value) >= least:
-                found.append((match.start(), value))
+            for start, value in _with_parts(match.start(), match[0].rstrip(".")):
+                least = digits if _DIGIT.search(value) else letters
+                if least is not None and len(value) >= least:
+                    found.append((start, value))
     return found
 
 
+def _with_parts(start: int, value: str, level: int = 0) -> Iterator[tuple[int, str]]:
+    """A token and its parts between signs, each before the parts within it."""
+    yield start, value
+    if value.isalnum():
+        return
+    for level in range(level, len(_SIGNS)):
+        parts = _SIGNS[level].split(value)
+        if len(parts) > 1:
+            for part in parts:
+                if part:
+                    yield from _with_parts(start, part, level + 1)
+                start += len(part) + 1
+            return
+
+
 def _symbols(value: str) -> str:
     """The first four characters as they are (keys often start alike), then classes of characters."""
     kinds = ("d" if c.isdigit() else "h" if c in "abcdef" else "l" if c.islower() else "U" if c.isupper() else c for c in value[4:])
@@ -226,12 +245,21 @@ class Detector:
         formats = self.formats.get(bool(_DIGIT.search(token)))
         return formats is not None and formats.is_secret(token)
 
+    def secrets(self, tokens: Iterable[tuple[int, str]]) -> list[tuple[int, int]]:
+        """Start and end of the secrets among the results of ``other_tokens``; parts of a secret don't count again."""
+        found, done = [], 0
+        for start, token in tokens:
+            if start >= done and self.is_secret(token):
+                done = start + len(token)
+                found.append((start, done))
+        return found
+
 
 _FOUND = "spans array<struct<start: int, kind: int, end: int, value: string>>, tokens array<struct<start: int, value: string>>"
 
 
 def _labels(documents: DataFrame) -> DataFrame:
-    """Distinct values that the fixed patterns find, by kind, and how often each occurs."""
+    """Distinct values with a letter that the fixed patterns find, by kind, and how often each occurs."""
 
     def make():
         def step(part):
@@ -240,7 +268,7 @@ def _labels(documents: DataFrame) -> DataFrame:
 
         return step
 
-    found = map_slices(documents.select("text"), "text", "kind int, value string", make)
+    found = map_slices(documents.select("text"), "text", "kind int, value string", make).where(F.col("value").rlike("[A-Za-z]"))
     return found.groupBy("kind", "value").agg(F.count("*").alias("labelled")).withColumn("digit", F.col("value").rlike("[0-9]"))
 
 
@@ -330,7 +358,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
             for spans, tokens in zip(part.column("spans").to_pylist(), part.column("tokens").to_pylist()):
                 base = [(span["start"], span["kind"], span["end"]) for span in spans]
                 kinds = [kind for _, kind, _ in base]
-                more = [(token["start"], 3, token["start"] + len(token["value"])) for token in tokens if formats.is_secret(token["value"])]
+                more = [(start, 3, end) for start, end in formats.secrets((token["start"], token["value"]) for token in tokens)]
                 for name, value in zip(out, (kinds.count(0), kinds.count(1), kinds.count(2), _joined(base), _joined(base + more))):
                     out[name].append(value)
             return {"doc_id": part.column("doc_id"), **out}
@@ -347,13 +375,11 @@ def redact(text: str, formats: Detector) -> str:
     spans = base_spans(text)
     # Of an assignment, only the value goes.
     cuts = [(end - len(value) if kind == 0 else start, end, KINDS[kind]) for start, kind, end, value in spans]
-    cuts += [(start, start + len(token), "format") for start, token in other_tokens(text, spans, *formats.lengths) if formats.is_secret(token)]
+    cuts += [(start, end, "format") for start, end in formats.secrets(other_tokens(text, spans, *formats.lengths))]
     parts, done = [], 0
     for start, end, kind in sorted(cuts):
         if start >= done:
             parts += [text[done:start], f"[{kind} removed]"]
-        elif end > done and not text[done:end]:
-            continue
         done = max(done, end)
     return "".join([*parts, text[done:]])
 

@@ -222,6 +222,21 @@ def test_short_keys_and_keys_without_digits_are_found(spark):
     assert not any(found[row[0]] for row in prose)
 
 
+def test_keys_are_found_behind_signs_and_dates_stay(spark):
+    # All credentials are made up.
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(20))
+    date = lambda: f"20{rng.randrange(10, 30)}{rng.randrange(1, 13):02}{rng.randrange(1, 29):02}"
+    known = [(i, f"password: {date() if i % 10 == 0 else key()}", "", "") for i in range(600)]
+    before = ["use ", "GH_AUTH=", "https://example.net/find?k=", "https://example.net/a/", "x-"]
+    bare = [(1000 + i, f"{before[i % 5]}{key()} there", "", "") for i in range(500)]
+    dates = [(2000 + i, f"on {date()} or {rng.randrange(10 ** 7, 10 ** 8)} in https://example.net/{date()}/{date()}.html", "", "") for i in range(1000)]
+    found = {row.doc_id: row.spans for row in secrets.find_secrets(spark.createDataFrame(known + bare + dates, SCHEMA)).collect()}
+    for kind, start in enumerate(before):
+        assert sum(found[1000 + i] == f"format:{len(start)}:{len(start) + 20}" for i in range(kind, 500, 5)) >= 95
+    assert not any(found[row[0]] for row in dates)
+
+
 def test_other_tokens_overlap_no_span():
     # Made-up credentials that overlap each other, touch other tokens or stand apart.
     text = f"token=abc{'0f' * 12} {'9' * 16} secret: {'x1' * 9} AKIA{'Z9' * 8}+{'1' * 16} " * 3000
@@ -270,8 +285,11 @@ def test_quality_on_held_out_documents(spark):
     assert all(scored["held_out"][i] == (zlib.crc32(str(i).encode()) % 3 == 1) for i in scored.index)
     kept = quality.without_low_quality(documents, labels)
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == set(scored.index[scored["predicted"] == 1])
-    with pytest.raises(ValueError):
-        quality.score_quality(documents, labels.limit(0))
+    # Without labels of both kinds nothing is known, so all stay.
+    for few in (labels.limit(0), labels.where("quality = 1")):
+        assert {(r.score, r.predicted) for r in quality.score_quality(documents, few).collect()} == {(0.5, 1)}
+        assert quality.without_low_quality(documents, few).count() == documents.count()
+    assert quality.score_quality(documents.limit(0), labels).count() == quality.without_low_quality(documents.limit(0), labels).count() == 0
 
 
 def test_empty_tables_give_no_rows(spark, nothing):
