@@ -14,11 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.config import run_dir
 from comptoir.llm.batches import ALNUM, map_slices, mix, slices, word_hashes
 from comptoir.tables import read_table
 
@@ -30,6 +29,10 @@ _SEEDS = np.random.default_rng(11).integers(1 << 62, size=SUBSETS, dtype=np.uint
 #: Subsets hold a half, an eighth, a 16th ... a 512th of the lexicon.
 _LIMITS = np.uint64(1) << np.array([63, 61, 60, 59, 58, 57, 56, 55], np.uint64)[np.arange(SUBSETS) % SIZES]
 _EMPTY = "-" * 8
+#: Bytes of text that one range of documents holds about, until there are ``MOST_RANGES``; then ranges grow instead.
+RANGE_BYTES = 16 << 20
+#: Bounds the table of ranges, which passes through the driver, to a few megabytes.
+MOST_RANGES = 100_000
 
 
 def lexicon(documents: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
@@ -82,58 +85,29 @@ def likeness(one: str, other: str) -> float:
     return best
 
 
-_RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-           "near_edited double, near_next double")
-_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-#: The first and last document of each sorted partition also come with their text; ``side`` says which it is.
-_SIDES = "part int, side string, text string"
+def _in_ranges(documents: DataFrame) -> DataFrame:
+    """Documents in ranges of descending id, each with a copy of the document after it.
 
-
-def _compare(now: tuple, after: tuple, terms: np.ndarray) -> tuple:
-    """The result for a document (id, text, fingerprint) and the one after it."""
-    doc_id, text, own = now
-    third = len(text) // 3
-    edited = text[:len(text) - third] + after[1][:third]
-    changed = own if edited == text else fingerprint(edited, terms)
-    return doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own, changed, likeness(own, changed), likeness(own, after[2])
-
-
-def _batch(rows: list[tuple], schema: str, types: list[pa.DataType]) -> pa.RecordBatch:
-    names = [column.split()[0] for column in schema.split(", ")]
-    columns = list(zip(*rows)) or [[] for _ in names]
-    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)], names=names)
-
-
-def _sorted_pairs(documents: DataFrame, terms: np.ndarray) -> DataFrame:
-    """Sort all documents by descending id and compare each with the next one of its partition.
-
-    The last document of a partition is not compared yet: it and the first one
-    are returned with their texts.
+    ``range`` counts from 0; copies have ``copy`` set.  The last range gets the
+    very first document.  There is one copied document a range, and the number
+    of ranges is bounded.
     """
-    schema, types = f"{_RESULT}, {_SIDES}", [*_TYPES, pa.int32(), pa.string(), pa.string()]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, last = TaskContext.get().partitionId(), None
-
-        def side(row: tuple, name: str) -> tuple:
-            return row[0], len(row[1]), None, row[2], None, None, None, number, name, row[1]
-
-        for batch in batches:
-            for part in slices(batch, "text"):
-                out = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    now = (doc_id, text, fingerprint(text, terms))
-                    out.append(side(now, "first") if last is None else (*_compare(last, now, terms), None, None, None))
-                    last = now
-                yield _batch(out, schema, types)
-        if last is not None:
-            yield _batch([side(last, "last")], schema, types)
-
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    # Documents with the same id, or none, are spread by their text, and equal ones by their place in the input.
-    order = [F.desc_nulls_last("doc_id"), "text_hash", "place"]
-    placed = rows.withColumns({"text_hash": F.xxhash64("text"), "place": F.monotonically_increasing_id()})
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(run, schema)
+    # Different texts with the same id are spread over the numbers up to the next id, and those without an id over all from 2^63 on.
+    spread = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    order = F.coalesce(spread - F.col("doc_id").cast("double"), (spread + 1) * 2.0 ** 63)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = min(int(size // RANGE_BYTES) + 1, MOST_RANGES)
+    bounds = rows.select(order.alias("order")).approxQuantile("order", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
+    splits = [-float("inf"), *sorted({0.0, *bounds}), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="order", outputCol="range")
+    placed = bucketizer.transform(rows.withColumn("order", order)).withColumn("range", F.col("range").cast("int"))
+
+    firsts = placed.groupBy("range").agg(F.min("order").alias("order")).orderBy("range").collect()
+    before = documents.sparkSession.createDataFrame(
+        [(row.order, firsts[i - 1].range) for i, row in enumerate(firsts)], "order double, before int")
+    copies = placed.join(F.broadcast(before), "order").select("doc_id", "text", F.col("before").alias("range"), F.lit(True).alias("copy"), "order").distinct()
+    return placed.select("doc_id", "text", "range", F.lit(False).alias("copy"), "order").union(copies)
 
 
 def edited_fingerprints(documents: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
@@ -147,31 +121,36 @@ def edited_fingerprints(documents: DataFrame, band: tuple[float, float] = BAND)
     Rows with the same id follow each other by a hash of their text, those
     without an id come last, and a single document is its own next one.
     """
-    spark = documents.sparkSession
     terms = lexicon(documents, band)
-    path = run_dir(spark, "fingerprints")
-    _sorted_pairs(documents, terms).write.parquet(path)
-    stored = spark.read.parquet(path)
+    placed = _in_ranges(documents)
+    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+              "near_edited double, near_next double")
+    names = [column.split()[0] for column in schema.split(", ")]
 
-    # The last document of each partition is followed by the first one of the next that isn't empty.
-    parts = sorted(row.part for row in stored.where("side = 'first'").select("part").collect())
-    following = spark.createDataFrame([*zip(parts, [*parts[1:], *parts[:1]])], "part int, next_part int")
-    firsts = stored.where("side = 'first'").select(
-        F.col("part").alias("next_part"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
-    lasts = stored.where("side = 'last'").select("part", "doc_id", "text", "fingerprint").join(following, "part").join(firsts, "next_part")
+    def compare(now: tuple, after: tuple) -> tuple:
+        doc_id, text, own = now
+        third = len(text) // 3
+        edited = text[:len(text) - third] + after[1][:third]
+        changed = own if edited == text else fingerprint(edited, terms)
+        return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own, changed, likeness(own, changed), likeness(own, after[2]))
 
-    def make():
-        def step(part):
-            rows = part.select(["doc_id", "text", "fingerprint", "next_text", "next_fingerprint"]).to_pylist()
-            done = [_compare((row["doc_id"], row["text"], row["fingerprint"]), (None, row["next_text"], row["next_fingerprint"]), terms)
-                    for row in rows]
-            batch = _batch(done, _RESULT, _TYPES)
-            return {name: batch.column(name) for name in batch.schema.names}
-
-        return step
-
-    names = [column.split()[0] for column in _RESULT.split(", ")]
-    return stored.where("side IS NULL").select(*names).union(map_slices(lasts, "text", _RESULT, make))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, last_range = None, None
+        for batch in batches:
+            for part in slices(batch, "text"):
+                out = []
+                for doc_id, text, range_, copy in zip(*(part.column(i).to_pylist() for i in range(4))):
+                    now = (doc_id, text, fingerprint(text, terms))
+                    if waiting is not None and range_ == last_range:
+                        out.append(compare(waiting, now))
+                    # Of several copies only the first is next to a document.
+                    waiting, last_range = (None if copy else now), range_
+                columns = list(zip(*out)) or [[] for _ in names]
+                yield pa.RecordBatch.from_pydict({name: pa.array(column, kind) for name, column, kind in zip(
+                    names, columns, [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()])})
+
+    order = ["range", "copy", "order", F.desc_nulls_last("doc_id"), "text"]
+    return placed.repartition("range").sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

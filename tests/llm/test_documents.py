@@ -256,24 +256,26 @@ def test_license_phrases_and_statements(spark):
                    6: (0, None, None, "", "", False)}
 
 
-def test_fingerprints_and_edited_texts(spark, documents):
+def test_fingerprints_and_edited_texts(spark, documents, monkeypatch):
     ordered = [text or "" for text in TEXTS[::-1]]
     expected = {}
     for place, text in enumerate(ordered):
         third = len(text) // 3
         changed = text[:len(text) - third] + ordered[(place + 1) % len(ordered)][:third]
         expected[len(TEXTS) - 1 - place] = (len(text), hashlib.sha256(changed.encode()).hexdigest())
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    for merged in ("true", "false"):  # one sorted partition, or several, some of them empty
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    for size in (fingerprints.RANGE_BYTES, 20_000):
+        monkeypatch.setattr(fingerprints, "RANGE_BYTES", size)
         found = {row.doc_id: row for row in fingerprints.edited_fingerprints(documents).collect()}
         assert {i: (row.n_chars, row.edited_sha256) for i, row in found.items()} == expected
-        few = fingerprints.edited_fingerprints(documents.where("doc_id IN (3, 7)")).collect()
-        assert sorted((row.doc_id, row.n_chars) for row in few) == [(3, len(TEXTS[3])), (7, len(TEXTS[7]))]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
     # Rows without an id, many of them equal, all come back.
     nameless = spark.createDataFrame([(None, ORIGINAL, "", "")] * 30 + [(None, None, "", "")], SCHEMA)
     assert sorted(row.n_chars for row in fingerprints.edited_fingerprints(nameless).collect()) == [0, *[len(ORIGINAL)] * 30]
+    # Different texts without an id are spread over the ranges, and each is next to one other.
+    texts = [" ".join(words(seed, 200)) for seed in range(100, 200)]
+    nameless = spark.createDataFrame([(None, text, "", "") for text in texts], SCHEMA)
+    assert fingerprints._in_ranges(nameless).select("range").distinct().count() > 4
+    edits = {row.edited_sha256 for row in fingerprints.edited_fingerprints(nameless).collect()}
+    assert len(edits) == 100
     assert found[0].fingerprint == found[1].fingerprint and found[1].near_next == 1.0
     assert found[2].near_edited > 0.3 and found[40].near_edited == 0
 
