@@ -53,12 +53,17 @@ def lexicon(documents: DataFrame, band: tuple[float, float] = BAND) -> np.ndarra
     return np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
 
 
-def fingerprint(text: str, terms: np.ndarray) -> str:
-    """48 hashes of 8 hex digits, one for each subset; dashes where it has no term of the text.
+def fingerprints(texts: list[str], terms: np.ndarray) -> list[str]:
+    """For each text 48 hashes of 8 hex digits, one for each subset; dashes where it has no term of the text.
 
     A text without any term of the lexicon is known by all its terms.
     """
-    words = np.unique(word_hashes(pa.array([text]), ALNUM)[0])
+    words, bounds = word_hashes(pa.array(texts, pa.large_string()), ALNUM)
+    return [_fingerprint(np.unique(words[start:end]), terms) for start, end in zip(bounds[:-1], bounds[1:])]
+
+
+def _fingerprint(words: np.ndarray, terms: np.ndarray) -> str:
+    """The fingerprint of a text from the sorted hashes of its distinct words."""
     if len(terms):
         at = np.searchsorted(terms, words)
         known = words[terms[np.minimum(at, len(terms) - 1)] == words]
@@ -127,25 +132,26 @@ def edited_fingerprints(documents: DataFrame, band: tuple[float, float] = BAND)
               "near_edited double, near_next double")
     names = [column.split()[0] for column in schema.split(", ")]
 
-    def compare(now: tuple, after: tuple) -> tuple:
-        doc_id, text, own = now
-        third = len(text) // 3
-        edited = text[:len(text) - third] + after[1][:third]
-        changed = own if edited == text else fingerprint(edited, terms)
-        return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own, changed, likeness(own, changed), likeness(own, after[2]))
+    def compare(pairs: list[tuple[tuple, tuple]]) -> list[tuple]:
+        """Results for pairs of a document (id, text, fingerprint) and the one after it."""
+        thirds = [len(text) // 3 for (_, text, _), _ in pairs]
+        edited = [text[:len(text) - third] + after[:third] for ((_, text, _), (_, after, _)), third in zip(pairs, thirds)]
+        return [(doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), own, print_, likeness(own, print_), likeness(own, after))
+                for ((doc_id, text, own), (_, _, after)), changed, print_ in zip(pairs, edited, fingerprints(edited, terms))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, last_range = None, None
         for batch in batches:
             for part in slices(batch, "text"):
-                out = []
-                for doc_id, text, range_, copy in zip(*(part.column(i).to_pylist() for i in range(4))):
-                    now = (doc_id, text, fingerprint(text, terms))
+                pairs = []
+                doc_ids, texts, ranges, copies = (part.column(i).to_pylist() for i in range(4))
+                for doc_id, text, own, range_, copy in zip(doc_ids, texts, fingerprints(texts, terms), ranges, copies):
+                    now = (doc_id, text, own)
                     if waiting is not None and range_ == last_range:
-                        out.append(compare(waiting, now))
+                        pairs.append((waiting, now))
                     # Of several copies only the first is next to a document.
                     waiting, last_range = (None if copy else now), range_
-                columns = list(zip(*out)) or [[] for _ in names]
+                columns = list(zip(*compare(pairs))) or [[] for _ in names]
                 yield pa.RecordBatch.from_pydict({name: pa.array(column, kind) for name, column, kind in zip(
                     names, columns, [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()])})
 
