@@ -76,15 +76,12 @@ def nearest_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_points(usable_points(read_table(spark, folder, "addresses")))
 
 
-def _shortened(name: Column, times: int) -> Column:
-    """All texts that are left after deleting up to ``times`` characters."""
-    forms = F.array(name)
-    for _ in range(times):
-        fewer = F.flatten(F.transform(forms, lambda form: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(form), F.lit(1))),
-            lambda i: F.concat(F.left(form, i - 1), F.substr(form, i + 1)))))
-        forms = F.array_distinct(F.concat(forms, fewer))
-    return forms
+def _shortened(name: Column) -> Column:
+    """The name, and all texts that are left after deleting one or two of its characters."""
+    last = F.greatest(F.length(name), F.lit(1))
+    fewer = F.transform(F.sequence(F.lit(1), last), lambda i: F.transform(F.sequence(i, last), lambda j: F.concat(
+        F.left(name, i - 1), F.substr(name, i + 1, F.greatest(j - i - 1, F.lit(0))), F.substr(name, j + 1))))
+    return F.concat(F.array(name), F.flatten(fewer))
 
 
 def _thirds(name: Column, probe: bool) -> Column:
@@ -111,23 +108,26 @@ def similar_streets(addresses: DataFrame) -> DataFrame:
     """
     trimmed = {name: F.trim(F.lower(name)) for name in ("nom_commune", "nom_voie")}
     streets = addresses.groupBy(trimmed["nom_commune"].alias("commune"), "code_postal", trimmed["nom_voie"].alias("street")).agg(F.count("*").alias("addresses"))
-    streets = written(streets.where("street IS NOT NULL AND commune IS NOT NULL").withColumn("town", F.xxhash64("commune", "code_postal")), "streets")
-
-    def entries(names: DataFrame, index: Column, end: str) -> DataFrame:
-        keyed = names.select("town", F.explode(index).alias("entry"), F.col("street").alias(f"street_{end}"))
-        return keyed.select("town", F.xxhash64("town", "entry").alias("entry"), f"street_{end}")
-
-    short, long = streets.where(F.length("street") <= SHORT_NAME), streets.where(F.length("street") >= SHORT_NAME - 1)
-    forms = _shortened(F.col("street"), 2)
-    pairs = [entries(short, forms, "a").join(entries(short, forms, "b"), ["town", "entry"]),
-             entries(long, _thirds(F.col("street"), False), "a").join(entries(long, _thirds(F.col("street"), True), "b"), ["town", "entry"])]
-    either = [pair.select("town", F.least("street_a", "street_b").alias("street_a"), F.greatest("street_a", "street_b").alias("street_b"))
-              .where("street_a < street_b") for pair in pairs]
-    close = either[0].union(either[1]).distinct().withColumn("edits", F.levenshtein("street_a", "street_b", 2)).where("edits BETWEEN 1 AND 2")
-    named = lambda end: streets.select("town", F.col("street").alias(f"street_{end}"), F.col("addresses").alias(f"addresses_{end}"),
-                                       *(["commune", "code_postal"] if end == "a" else []))
-    return close.join(named("a"), ["town", "street_a"]).join(named("b"), ["town", "street_b"]).select(
-        "commune", "code_postal", "street_a", "street_b", "edits", "addresses_a", "addresses_b")
+    streets = written(streets.where("street IS NOT NULL AND commune IS NOT NULL").withColumn("number", F.monotonically_increasing_id()), "streets")
+
+    def entries(names: DataFrame, index: Column) -> DataFrame:
+        hashes = F.transform(index, lambda entry: F.xxhash64("commune", "code_postal", entry))
+        return names.select("number", F.explode(F.array_distinct(hashes)).alias("entry"))
+
+    def sharing(index: DataFrame, probe: DataFrame) -> DataFrame:
+        # A name has hundreds of entries, which Spark's size estimate leaves out: without the hint it would broadcast them.
+        both = index.alias("a").join(probe.alias("b").hint("merge"), F.expr("a.entry = b.entry AND a.number <> b.number"))
+        return both.select(F.least("a.number", "b.number").alias("number_a"), F.greatest("a.number", "b.number").alias("number_b"))
+
+    short = entries(streets.where(F.length("street") <= SHORT_NAME), _shortened(F.col("street")))
+    long = streets.where(F.length("street") >= SHORT_NAME - 1)
+    pairs = sharing(short, short).union(sharing(entries(long, _thirds(F.col("street"), False)), entries(long, _thirds(F.col("street"), True)))).distinct()
+    for end in "ab":
+        pairs = pairs.join(streets.select(F.col("number").alias(f"number_{end}"), F.struct("street", "addresses", "commune", "code_postal").alias(end)), f"number_{end}")
+    close = pairs.where("a.commune = b.commune AND a.code_postal <=> b.code_postal").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return close.withColumn("edits", F.levenshtein("a.street", "b.street", 2)).where("edits BETWEEN 1 AND 2").select(
+        "a.commune", "a.code_postal", F.col("a.street").alias("street_a"), F.col("b.street").alias("street_b"), "edits",
+        F.col("a.addresses").alias("addresses_a"), F.col("b.addresses").alias("addresses_b"))
 
 
 def misspelt_street_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,14 @@ def test_misspelt_streets_equal_all_pairs(spark):
                 if a[:2] == b[:2] and a[2] < b[2] and abs(len(a[2]) - len(b[2])) <= 2 and 1 <= (n := edits(a[2], b[2])) <= 2}
     found = [tuple(row) for row in similar_streets(spark.createDataFrame(rows, ADDRESS_SCHEMA)).collect()]
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 100
+
+
+def test_the_index_of_street_names_is_not_broadcast(spark):
+    rows = [address(i, street) for i, street in enumerate(["rue du port", "rue du pont"])]
+    tree = similar_streets(spark.createDataFrame(rows, ADDRESS_SCHEMA))._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in tree]
+    assert any("Generate" in line for line in tree)
+    for i, line in enumerate(tree):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(tree)) if depth[j] <= depth[i]), len(tree))
+            assert not any("Generate" in under for under in tree[i:below])
