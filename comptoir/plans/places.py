@@ -26,48 +26,65 @@ def usable_points(addresses: DataFrame) -> DataFrame:
     return points.where("lat IS NOT NULL AND lon IS NOT NULL")
 
 
-def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Great-circle distance in metres (haversine)."""
-    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
-    part = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part)))
+def distance_m(squared: Column) -> Column:
+    """Great-circle distance in metres of two points on the globe, from the square of the straight distance between them."""
+    part = F.sqrt(squared) / (2 * EARTH_RADIUS_M)
+    return 2 * EARTH_RADIUS_M * F.asin(F.when(part > 1, 1.0).otherwise(part))
 
 
-def nearest_points(points: DataFrame, first_cell_m: float = 100.0, growth: int = 4) -> DataFrame:
+def _cell(width: float, corner: dict[str, Column]) -> Column:
+    return F.xxhash64(*(F.floor(value / width) for value in corner.values())).alias("cell")
+
+
+def cells_in_reach(places: DataFrame, width: float) -> DataFrame:
+    """One row per place and cube of ``width`` that holds a part of the globe's surface no farther away than ``reach``."""
+    gap, low, high = F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    for name in "xyz":
+        places = places.withColumn(f"c{name}", F.explode(F.sequence(F.floor((F.col(name) - F.col("reach")) / width), F.floor((F.col(name) + F.col("reach")) / width))))
+        start, end = F.col(f"c{name}") * width, (F.col(f"c{name}") + 1) * width
+        gap += F.pow(F.greatest(start - F.col(name), F.col(name) - end, F.lit(0.0)), 2)
+        low += F.pow(F.greatest(start - EARTH_RADIUS_M, EARTH_RADIUS_M - end, F.lit(0.0)), 2)
+        high += F.pow(F.greatest(F.abs(start - EARTH_RADIUS_M), F.abs(end - EARTH_RADIUS_M)), 2)
+    around = places.where((gap <= F.pow("reach", F.lit(2))) & (low <= EARTH_RADIUS_M ** 2 * (1 + 1e-9)) & (high >= EARTH_RADIUS_M ** 2 * (1 - 1e-9)))
+    return around.select("id", "x", "y", "z", "reach", F.xxhash64("cx", "cy", "cz").alias("cell"))
+
+
+def nearest_points(points: DataFrame, first_cell_m: float = 50.0, growth: int = 4) -> DataFrame:
     """The nearest other point of each point, however far away.
 
     Places with several points answer for themselves.  The others stand in
-    space, on a sphere, in cubes of ``first_cell_m``: whatever lies outside a
-    place's cube and the ones around it is farther away than a cube is wide.  A
-    place that finds a neighbour within that width is done; the rest goes on
-    with cubes ``growth`` times as wide.  Only lonely places go on, so few
-    points meet in large cubes.  Returns id_bano, nearest_id and distance_m,
-    both NULL for a single point.
+    space, on a sphere, in cubes of ``first_cell_m``.  A place that is not
+    alone in its cube knows how far away its nearest neighbour is at most, and
+    looks for it in the few cubes within that reach.  A place that is alone
+    goes on with cubes ``growth`` times as wide, so few points meet in large
+    cubes.  Returns id_bano, nearest_id and distance_m, both NULL for a single
+    point.
     """
     cos_lat = F.cos(F.radians("lat"))
-    at = {"x": cos_lat * F.cos(F.radians("lon")), "y": cos_lat * F.sin(F.radians("lon")), "z": F.sin(F.radians("lat"))}
-    places = points.groupBy("lat", "lon").agg(F.min("id_bano").alias("id"), F.max("id_bano").alias("other"), F.count("*").alias("points"))
-    places = written(places.withColumns({name: value * EARTH_RADIUS_M for name, value in at.items()}), "places")
+    # Counted from a corner of the cube around the globe, so that one cube can hold it all.
+    at = {name: ((value + 1) * EARTH_RADIUS_M).alias(name) for name, value in
+          {"x": cos_lat * F.cos(F.radians("lon")), "y": cos_lat * F.sin(F.radians("lon")), "z": F.sin(F.radians("lat"))}.items()}
+    places = written(points.groupBy("lat", "lon").agg(F.min("id_bano").alias("id"), F.max("id_bano").alias("other"), F.count("*").alias("points")), "places")
     shared = places.where("points > 1")
     found = points.join(shared.select("lat", "lon", "id", "other"), ["lat", "lon"]).select(
         "id_bano", F.when(F.col("id_bano") == F.col("id"), F.col("other")).otherwise(F.col("id")).alias("nearest_id"), F.lit(0.0).alias("distance_m"))
-    lonely, cell = written(places.where("points = 1").select("id", "lat", "lon", *at), "lonely"), first_cell_m
+    lonely, width = places.where("points = 1").select("id", *at.values()), first_cell_m
+    squared = sum((F.pow(F.col(f"near_{name}") - F.col(name), 2) for name in at), F.lit(0.0))
     while not lonely.isEmpty():
-        def cube(name: str, by: Column | int = 0) -> Column:
-            return (F.floor(F.col(name) / cell) + by).alias(f"cube_{name}")
-
-        steps = F.array(*(F.struct(*(F.lit(d).alias(n) for n, d in zip(at, (x, y, z)))) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)))
-        around = lonely.withColumn("step", F.explode(steps))
-        around = around.select("*", *(cube(name, F.col(f"step.{name}")) for name in at))
-        inside = places.select(*(cube(name) for name in at), F.struct("id", "lat", "lon", *at).alias("near"))
-        pairs = around.join(inside, [f"cube_{name}" for name in at]).where("near.id <> id")
-        squared = sum((F.pow(F.col(f"near.{name}") - F.col(name), 2) for name in at), F.lit(0.0))
-        best = pairs.groupBy("id").agg(F.min(F.struct(squared.alias("squared"), "near")).alias("best"))
-        last = cell > 2 * EARTH_RADIUS_M  # the cubes hold the whole globe
-        near = written(lonely.join(best, "id", "left").withColumn("done", F.coalesce(F.col("best.squared") <= cell * cell, F.lit(False)) | F.lit(last)), "nearest")
-        found = found.union(near.where("done").select(
-            "id", "best.near.id", distance_m(F.col("lat"), F.col("lon"), F.col("best.near.lat"), F.col("best.near.lon"))))
-        lonely, cell = near.where("NOT done").select(*lonely.columns), cell * growth
+        here = _cell(width, {name: F.col(name) for name in at})
+        inside = places.select("id", *at.values()).select(here, *(F.col(name).alias(f"near_{name}") for name in ("id", *at)))
+        own = lonely.select("*", here).alias("own")
+        mates = own.join(inside.alias("near"), F.expr("own.cell = near.cell AND id <> near_id"), "left")
+        reach = mates.groupBy("own.cell", "id", *at).agg(F.min(squared).alias("squared"))
+        # A hair more than the distance, which rounding could make too small.
+        known = written(reach.select("id", *at, (F.sqrt("squared") * (1 + 1e-9) + 1e-6).alias("reach")), "nearest")
+        pairs = cells_in_reach(known.where("reach IS NOT NULL"), width).join(inside, "cell").where("id <> near_id")
+        best = pairs.withColumn("squared", squared).where("squared <= reach * reach").groupBy("id").agg(F.min(F.struct("squared", "near_id")).alias("best"))
+        found = found.union(best.select("id", "best.near_id", distance_m(F.col("best.squared"))))
+        lonely = known.where("reach IS NULL").select("id", *at)
+        if width > 2 * EARTH_RADIUS_M + 1:  # one cube held the whole globe
+            return found.union(lonely.select("id", F.lit(None).cast("string"), F.lit(None).cast("double")))
+        width *= growth
     return found
 
 

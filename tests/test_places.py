@@ -3,7 +3,7 @@
 import math
 import random
 
-from comptoir.plans.places import nearest_points, similar_streets, usable_points
+from comptoir.plans.places import cells_in_reach, nearest_points, similar_streets, usable_points
 from comptoir.schemas import ADDRESS_SCHEMA
 
 
@@ -42,6 +42,15 @@ def test_a_single_point_has_no_neighbour(spark):
     assert nearest_points(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_a_place_looks_only_into_the_cubes_in_reach(spark):
+    # On the surface, off the middle of the cubes, with a neighbour closer than a cube is wide.
+    radius = 6_371_000.0
+    turns = [(math.radians(-80 + i * 0.8), math.radians(i * 1.7)) for i in range(200)]
+    rows = [(str(i), radius * (1 + math.cos(a) * math.cos(b)), radius * (1 + math.cos(a) * math.sin(b)), radius * (1 + math.sin(a)), 20.0) for i, (a, b) in enumerate(turns)]
+    found = cells_in_reach(spark.createDataFrame(rows, "id string, x double, y double, z double, reach double"), 50.0)
+    assert found.select("id").distinct().count() == 200 and found.count() < 200 * 6
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
