@@ -161,6 +161,9 @@ def export_state_sales(spark: SparkSession, rows: DataFrame, path: str, single_f
     runs in one task; the joins and totals upstream stay parallel.  For large
     volumes pass ``single_file=False`` to write one file per task.
     """
+    if single_file:
+        # Rows that resemble their neighbours compress well on their way to the one writing task.
+        rows = rows.sortWithinPartitions("state", "PRODUCTGROUPNAME", "zipcode", "orderlineid")
     sink_csv(rows, path, sep=",", mode="overwrite", single_file=single_file)
     return read_csv_back(spark, path, STATE_SALES_SCHEMA, sep=",")
 

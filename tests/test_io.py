@@ -205,3 +205,11 @@ def test_state_sales_export_is_one_csv_file(spark, tmp_out):
     assert rows.count() == sum(1 for _ in open(files[0])) - 1
     parallel = order_state_sales_export(spark, sf_folder("sf0.001"), os.path.join(tmp_out, "p"), single_file=False)
     assert parallel.count() == rows.count()
+
+
+def test_rows_reach_the_single_file_in_order(spark, tmp_out):
+    from comptoir.plans.orders import STATE_SALES_SCHEMA, export_state_sales
+
+    rows = [(i, str(i * 7 % 5), "AB"[i % 2], "XYZ"[i % 3], 1.0) for i in range(30)]
+    found = export_state_sales(spark, spark.createDataFrame(rows, STATE_SALES_SCHEMA).coalesce(1), os.path.join(tmp_out, "one"))
+    assert [tuple(row) for row in found.collect()] == sorted(rows, key=lambda row: (row[2], row[3], row[1], row[0]))
