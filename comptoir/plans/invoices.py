@@ -261,8 +261,7 @@ FROM a WHERE InvoiceDate IS NOT NULL AND InvoiceDate < file_day
 def invoice_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct invoice line, comparing all eleven columns.
 
-    Grouping on every column keeps the aggregation hash-based (no sort) and
-    removes local copies before the shuffle.
+    Grouping on every column keeps the aggregation hash-based (no sort).
     """
     return drop_copies(read_table(spark, folder, "invoice_lines"))
 

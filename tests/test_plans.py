@@ -72,3 +72,9 @@ def test_shared_folder_comes_from_the_session(spark):
         assert folder == configured.rstrip("/")
     assert run_dir(spark, "job").startswith(f"{folder}/comptoir/job/")
     assert run_dir(spark, "job") != run_dir(spark, "job")
+
+
+@pytest.mark.parametrize("query", [invoices.invoice_dedup])
+def test_copies_are_grouped_after_the_shuffle_only(spark, folder, query):
+    p = plan(query(spark, folder))
+    assert p.count("Exchange") == 1 and 0 < p.rindex("HashAggregate") < p.index("Exchange")
