@@ -38,5 +38,5 @@ def drop_copies(df: DataFrame, identity: Sequence[str] | None = None) -> DataFra
 def copies_report(df: DataFrame, ignore: Sequence[str] = (), out: str = "copies") -> DataFrame:
     """Groups of rows equal in every column but ``ignore``, with their size, when above one."""
     cols = [c for c in df.columns if c not in set(ignore)]
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(out))
+    return (equal_rows_together(df.select(*cols), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(out))
             .where(F.col(out) > 1))

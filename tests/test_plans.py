@@ -74,7 +74,7 @@ def test_shared_folder_comes_from_the_session(spark):
     assert run_dir(spark, "job") != run_dir(spark, "job")
 
 
-@pytest.mark.parametrize("query", [invoices.invoice_dedup])
+@pytest.mark.parametrize("query", [invoices.invoice_dedup, invoices.duplicate_invoice_lines])
 def test_copies_are_grouped_after_the_shuffle_only(spark, folder, query):
     p = plan(query(spark, folder))
     assert p.count("Exchange") == 1 and 0 < p.rindex("HashAggregate") < p.index("Exchange")
