nearest_addresses: search all distances in one pass

Symptom: every cube width read and shuffled all places twice, even when only a few remote addresses still had no neighbour.
Evidence: on 560,010 addresses it read 13.9 million rows and shuffled 546 MB, in 40 CPU seconds; a task's memory peaked at 80 MB (137 MB on a tenth of the rows).
Fix: places sorted along a curve through nested cubes get an upper bound for the distance from those beside them, then one join finds the nearest within it; up to 10,000 remote places are broadcast instead of shuffling everything for them.
Effect: at 1 GB of input CPU 750 -> 590 s, shuffle 5.08 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.18 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2196 -> 1833 s, shuffle 27.92 -> 19.94 GB, spill 0.00 -> 0.00 GB, read 19.19 -> 6.28 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 352 -> 386 MB; with hot keys, at 1 GB of input CPU 668 -> 618 s, shuffle 5.08 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.tables import read_table, written
@@ -10,6 +10,8 @@ from comptoir.tables import read_table, written
 EARTH_RADIUS_M = 6_371_000.0
 #: Names up to this length are indexed by all ways to delete up to two characters, longer ones by thirds.
 SHORT_NAME = 40
+#: Up to so many places that are far from all others are sent to every task.
+FEW_PLACES = 10_000
 
 
 def usable_points(addresses: DataFrame) -> DataFrame:
@@ -32,11 +34,11 @@ def distance_m(squared: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.when(part > 1, 1.0).otherwise(part))
 
 
-def _cell(width: float, corner: dict[str, Column]) -> Column:
+def _cell(width: float | Column, corner: dict[str, Column]) -> Column:
     return F.xxhash64(*(F.floor(value / width) for value in corner.values())).alias("cell")
 
 
-def cells_in_reach(places: DataFrame, width: float) -> DataFrame:
+def cells_in_reach(places: DataFrame, width: float | Column) -> DataFrame:
     """One row per place and cube of ``width`` that holds a part of the globe's surface no farther away than ``reach``."""
     gap, low, high = F.lit(0.0), F.lit(0.0), F.lit(0.0)
     for name in "xyz":
@@ -49,16 +51,39 @@ def cells_in_reach(places: DataFrame, width: float) -> DataFrame:
     return around.select("id", "x", "y", "z", "reach", F.xxhash64("cx", "cy", "cz").alias("cell"))
 
 
+def with_reach(places: DataFrame, width: float) -> DataFrame:
+    """Add ``reach``, a distance within which each place has another one with a different id.
+
+    The places are sorted along a curve that passes through all of a cube before
+    it enters the next, for cubes from ``width`` up to the whole globe.  The
+    three places before and after one are close to it, though not always the
+    closest.  They are looked for in ranges of even size; a place without any in
+    its range reaches around the globe.
+    """
+    halvings = range(int(2 * EARTH_RADIUS_M / width).bit_length())
+    curve = sum((F.shiftleft(F.shiftright(F.floor(F.col(name) / width), bit).bitwiseAND(1), 3 * bit + axis)
+                 for bit in halvings for axis, name in enumerate("xyz")), F.lit(0))
+    ranges = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = places.withColumn("curve", curve).repartitionByRange(ranges, "curve").withColumn("range", F.spark_partition_id())
+    order = Window.partitionBy("range").orderBy("curve")
+    beside = [at(F.struct("id", "x", "y", "z"), steps).over(order) for at in (F.lag, F.lead) for steps in (1, 2, 3)]
+    squared = [F.when(place["id"] != F.col("id"), sum((F.pow(place[name] - F.col(name), 2) for name in "xyz"), F.lit(0.0))) for place in beside]
+    # A hair more than the distance, which rounding could make too small.
+    reach = F.coalesce(F.sqrt(F.least(*squared)), F.lit(2 * EARTH_RADIUS_M)) * (1 + 1e-9) + 1e-6
+    return dealt.select(*places.columns, reach.alias("reach"))
+
+
 def nearest_points(points: DataFrame, first_cell_m: float = 50.0, growth: int = 4) -> DataFrame:
     """The nearest other point of each point, however far away.
 
     Places with several points answer for themselves.  The others stand in
-    space, on a sphere, in cubes of ``first_cell_m``.  A place that is not
-    alone in its cube knows how far away its nearest neighbour is at most, and
-    looks for it in the few cubes within that reach.  A place that is alone
-    goes on with cubes ``growth`` times as wide, so few points meet in large
-    cubes.  Returns id_bano, nearest_id and distance_m, both NULL for a single
-    point.
+    space, on a sphere.  Each knows how far away its nearest neighbour is at
+    most, and looks for it in the few cubes within that reach.  They come in
+    widths from ``first_cell_m`` up, each ``growth`` times the one before; a
+    place takes the first that is twice its reach, so few points meet in a
+    cube.  Wide cubes can hold very many, but few places need them: these are
+    sent to all tasks instead of shuffling every point once more.  Returns
+    id_bano, nearest_id and distance_m, both NULL for a single point.
     """
     cos_lat = F.cos(F.radians("lat"))
     # Counted from a corner of the cube around the globe, so that one cube can hold it all.
@@ -68,24 +93,34 @@ def nearest_points(points: DataFrame, first_cell_m: float = 50.0, growth: int =
     shared = places.where("points > 1")
     found = points.join(shared.select("lat", "lon", "id", "other"), ["lat", "lon"]).select(
         "id_bano", F.when(F.col("id_bano") == F.col("id"), F.col("other")).otherwise(F.col("id")).alias("nearest_id"), F.lit(0.0).alias("distance_m"))
-    lonely, width = places.where("points = 1").select("id", *at.values()), first_cell_m
+    nameless = places.where("points = 1 AND id IS NULL").select("id", F.lit(None).cast("string"), F.lit(None).cast("double"))
+
+    named = with_reach(places.where("id IS NOT NULL").select("id", "points", *at.values()), first_cell_m)
+    steps = F.greatest(F.ceil(F.log(float(growth), 2 * F.col("reach") / first_cell_m)), F.lit(0))
+    seekers = written(named.where("points = 1").select("id", *at, "reach", (F.pow(F.lit(float(growth)), steps) * first_cell_m).alias("width")), "seekers")
+    counts = dict(seekers.groupBy("width").count().collect())
+    narrow = [width for width in counts if width < 2 * EARTH_RADIUS_M and sum(n for other, n in counts.items() if other >= width) > FEW_PLACES]
+    widest = max(narrow, default=0.0)
+    near, far = seekers.where(F.col("width") <= widest), seekers.where(F.col("width") > widest)
+
+    others = places.select(F.col("id").alias("near_id"), *(value.alias(f"near_{name}") for name, value in at.items()))
     squared = sum((F.pow(F.col(f"near_{name}") - F.col(name), 2) for name in at), F.lit(0.0))
-    while not lonely.isEmpty():
-        here = _cell(width, {name: F.col(name) for name in at})
-        inside = places.select("id", *at.values()).select(here, *(F.col(name).alias(f"near_{name}") for name in ("id", *at)))
-        own = lonely.select("*", here).alias("own")
-        mates = own.join(inside.alias("near"), F.expr("own.cell = near.cell AND id <> near_id"), "left")
-        reach = mates.groupBy("own.cell", "id", *at).agg(F.min(squared).alias("squared"))
-        # A hair more than the distance, which rounding could make too small.
-        known = written(reach.select("id", *at, (F.sqrt("squared") * (1 + 1e-9) + 1e-6).alias("reach")), "nearest")
-        pairs = cells_in_reach(known.where("reach IS NOT NULL"), width).join(inside, "cell").where("id <> near_id")
-        best = pairs.withColumn("squared", squared).where("squared <= reach * reach").groupBy("id").agg(F.min(F.struct("squared", "near_id")).alias("best"))
+    neighbour = F.struct(squared.alias("squared"), "near_id").alias("neighbour")
+
+    def in_reach(cells: DataFrame, widths: list[float]) -> DataFrame:
+        cubes = others.withColumn("width", F.explode(F.array(*map(F.lit, widths)).cast("array<double>"))).select(
+            *others.columns, _cell(F.col("width"), {name: F.col(f"near_{name}") for name in at}))
+        return cubes.join(cells, "cell").where((squared <= F.col("reach") * F.col("reach")) & (F.col("id") != F.col("near_id"))).select("id", neighbour)
+
+    # Dealt before they are sorted, so that no task sorts for the join and the groups at once.
+    close = in_reach(cells_in_reach(near, F.col("width")), narrow).repartition("id")
+    # A far place can have very many in reach, so each task first keeps its best.  One without any other keeps its row.
+    distant = in_reach(F.broadcast(cells_in_reach(far, F.col("width"))), [width for width in counts if width > widest])
+    distant = distant.union(far.select("id", F.lit(None).cast(distant.schema["neighbour"].dataType)))
+    for pairs in (close, distant):
+        best = pairs.groupBy("id").agg(F.min("neighbour").alias("best"))
         found = found.union(best.select("id", "best.near_id", distance_m(F.col("best.squared"))))
-        lonely = known.where("reach IS NULL").select("id", *at)
-        if width > 2 * EARTH_RADIUS_M + 1:  # one cube held the whole globe
-            return found.union(lonely.select("id", F.lit(None).cast("string"), F.lit(None).cast("double")))
-        width *= growth
-    return found
+    return found.union(nameless)
 
 
 def nearest_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,10 @@
 import math
 import random
 
-from comptoir.plans.places import cells_in_reach, nearest_points, similar_streets, usable_points
+import pytest
+
+from comptoir.plans import places
+from comptoir.plans.places import cells_in_reach, nearest_points, similar_streets, usable_points, with_reach
 from comptoir.schemas import ADDRESS_SCHEMA
 
 
@@ -23,13 +26,17 @@ def test_only_plain_coordinates_are_used(spark):
     assert found == {"0": 45.5, "1": 45.5, "2": -1.0}
 
 
-def test_nearest_points_equal_all_pairs(spark):
+@pytest.mark.parametrize("few", [0, 60, 10_000])
+def test_nearest_points_equal_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(places, "FEW_PLACES", few)
     pick = random.Random(1)
     towns = [(pick.uniform(-89, 89), pick.uniform(-180, 180)) for _ in range(6)] + [(89.99, 0.0), (0.0, 179.999), (0.0, -179.999)]
     points = [(min(90.0, lat + pick.gauss(0, 0.002)), max(-180.0, min(180.0, lon + pick.gauss(0, 0.002)))) for lat, lon in towns for _ in range(25)]
     points += points[:5] + points[:2] + [(-60.0, 100.0)]
     rows = [(str(i), *point) for i, point in enumerate(points)]
-    for name, nearest, distance in nearest_points(spark.createDataFrame(rows, "id_bano string, lat double, lon double")).collect():
+    found = nearest_points(spark.createDataFrame(rows, "id_bano string, lat double, lon double")).collect()
+    assert sorted(row["id_bano"] for row in found) == sorted(row[0] for row in rows)
+    for name, nearest, distance in found:
         here = points[int(name)]
         least = min(metres(here, point) for i, point in enumerate(points) if str(i) != name)
         assert nearest != name and math.isclose(distance, least, rel_tol=1e-6, abs_tol=1e-3)
@@ -42,6 +49,34 @@ def test_a_single_point_has_no_neighbour(spark):
     assert nearest_points(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_far_places_add_no_reads(spark):
+    def reads(degrees):
+        points = [(f"{i}", degrees * math.sin(i), degrees * math.cos(3 * i)) for i in range(300)] + [("far", -5 * degrees, 0.0)]
+        plan = nearest_points(spark.createDataFrame(points, "id_bano string, lat double, lon double"))._jdf.queryExecution().optimizedPlan()
+        return plan.collectLeaves().size()
+
+    assert reads(0.0001) == reads(15.0) < 12
+
+
+def test_missing_and_repeated_ids(spark):
+    # b is at two places, and so are two addresses without an id.
+    points = [("a", 10.0, 10.0), ("b", 10.00001, 10.0), ("b", 10.00002, 10.0), (None, 10.000001, 10.0), (None, 50.0, 50.0)]
+    found = nearest_points(spark.createDataFrame(points, "id_bano string, lat double, lon double")).collect()
+    assert sorted((row["id_bano"] or "", row["nearest_id"]) for row in found if row["id_bano"]) == [("a", "b"), ("b", "a")]
+    assert [tuple(row) for row in found if not row["id_bano"]] == [(None, None, None)] * 2
+    alone = nearest_points(spark.createDataFrame(points[1:], "id_bano string, lat double, lon double")).collect()
+    assert {tuple(row) for row in alone} == {("b", None, None), (None, None, None)}
+
+
+def test_the_reach_holds_another_place(spark):
+    pick = random.Random(3)
+    at = [[pick.uniform(0, 10 ** pick.randrange(2, 8)) for _ in "xyz"] for _ in range(300)]
+    rows = with_reach(spark.createDataFrame([(str(i), *place) for i, place in enumerate(at)], "id string, x double, y double, z double"), 50.0).collect()
+    assert len(rows) == 300
+    for name, *here, reach in rows:
+        assert min(math.dist(here, place) for i, place in enumerate(at) if str(i) != name) <= reach
+
+
 def test_a_place_looks_only_into_the_cubes_in_reach(spark):
     # On the surface, off the middle of the cubes, with a neighbour closer than a cube is wide.
     radius = 6_371_000.0
